@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.config import DEFAULT_AS_OF, prepare_session
-from airlens.operators import analytics, marts
+from airlens.operators import analytics, iterative, marts, models, series
 from airlens.operators import scope as scope_ops
 from airlens.plans import transform
 from airlens.plans.reporting import staging
@@ -115,3 +115,33 @@ def sample_readings_by_city(spark: SparkSession, root: str, fraction: float = 0.
     return analytics.sample_readings(transform.silver(spark, root), fraction, seed)
 
 
+
+
+def sigma_clipped_station_baseline(spark: SparkSession, root: str, sigmas: float = 3.0) -> DataFrame:
+    """Robust level per station and pollutant by repeated three-sigma clipping."""
+    return iterative.sigma_clipped_baseline(staging(spark, root), sigmas=sigmas)
+
+
+def colocated_station_groups(spark: SparkSession, root: str, radius_km: float = 1.0) -> DataFrame:
+    """Stations within a radius of each other, directly or through a chain, as groups."""
+    return iterative.colocated_station_groups(staging(spark, root), radius_km)
+
+
+def gap_filled_hourly_series(spark: SparkSession, root: str, max_gap_hours: int = 6) -> DataFrame:
+    """Hourly series per station and pollutant with short gaps interpolated."""
+    return series.gap_filled_hourly_series(staging(spark, root), max_gap_hours)
+
+
+def pm25_next_day_forecast(spark: SparkSession, root: str, cutoff: dt.date | str = "2025-12-01") -> DataFrame:
+    """Next-day PM2.5 forecast per city from days before each forecast day."""
+    return models.pm25_next_day_forecast(staging(spark, root), cutoff)
+
+
+def reading_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Robust anomaly score of each Silver reading against its station's hourly pattern."""
+    return models.reading_anomaly_scores(transform.silver(spark, root))
+
+
+def station_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Stations clustered by the shape of their daily PM2.5 cycle."""
+    return models.station_profile_clusters(transform.silver(spark, root, keep=("datetime",)), k=k)
