@@ -16,7 +16,6 @@ from airlens.config import ALLOWED_POLLUTANTS, POLLUTANT_ALIASES, RECORDS_PREFIX
 # Text of an integer, optionally with a decimal part that is ignored.
 _INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 # Reading time as the archive writes it: seconds precision and a 'Z' or ±HH:mm offset.
-_READING_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
 _READING_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
 # A yyyymmdd day at the end of a file name, before its extensions.
 _FILE_DAY = r"([0-9]{8})(\.[^/.]+)*$"
@@ -31,9 +30,13 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters counted as surrounding whitespace: space, tab, line feed, vertical tab, form feed, carriage return.
+_WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove surrounding whitespace, tabs and line breaks included."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.trim(col_of(c), F.lit(_WHITESPACE))
 
 
 def is_blank(c: str | Column) -> Column:
@@ -58,8 +61,10 @@ def integer_id(c: str | Column) -> Column:
     ('0159', ' 159 ', '159.0' are all 159); any other text is null.
     """
     stripped = strip_ws(c)
+    plain = stripped.try_cast("bigint")
     whole = F.regexp_extract(stripped, r"^([+-]?[0-9]+)", 1)
-    return F.when(stripped.rlike(_INTEGER_TEXT), whole.try_cast("bigint"))
+    # Plain integer text takes the cheap cast; only other text meets the pattern.
+    return F.when(plain.isNotNull(), plain).when(stripped.rlike(_INTEGER_TEXT), whole.try_cast("bigint"))
 
 
 def normalize_pollutant(
@@ -81,12 +86,15 @@ def is_allowed_pollutant(c: str | Column, allowed: Iterable[str] = ALLOWED_POLLU
 def parse_measurement_time(c: str | Column) -> Column:
     """Instant of a reading time such as '2024-01-01T02:00:00+05:30' or '...Z'.
 
-    Anything else (no offset, compact offset, fractional seconds, trailing
+    Only yyyy-MM-dd'T'HH:mm:ss followed by 'Z' or a ±HH:mm offset is read;
+    anything else (no offset, compact offset, fractional seconds, trailing
     space, impossible dates) gives null instead of an error.
     """
     text = col_of(c)
+    # The strict pattern only accepts the two lengths ('Z' or a ±HH:mm offset);
+    # the length test rules out other text before any parsing.
     return F.when(
-        text.rlike(_READING_TIME_TEXT),
+        F.length(text).isin(20, 25),
         F.try_to_timestamp(text, F.lit(_READING_TIME_PATTERN)),
     )
 

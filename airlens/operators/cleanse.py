@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.config import ALLOWED_POLLUTANTS, POLLUTANT_ALIASES, READING_KEY, SILVER_COLUMNS
@@ -24,7 +24,7 @@ from airlens.functions.columns import (
     parse_measurement_time,
     utc_date,
 )
-from airlens.operators.scope import bounded_broadcast, scope_for_join
+from airlens.operators.scope import scope_for_join
 from airlens.schemas import BRONZE_COLUMNS
 
 # Reasons a raw row does not reach deduplication, in the order they are tested.
@@ -70,10 +70,10 @@ def enrich_with_scope(conformed: DataFrame, scope: DataFrame) -> DataFrame:
     """Inner join to every scope row with the reading's station id.
 
     Unknown and unparsable stations drop out; an id listed twice in the
-    scope yields one row per listing. The scope side is broadcast after a
-    size check, so the readings are never shuffled for this join.
+    scope yields one row per listing. A scope from load_scope carries its
+    size-checked broadcast hint, so the readings are not shuffled here.
     """
-    return conformed.join(bounded_broadcast(scope_for_join(scope)), "location_id", "inner")
+    return conformed.join(scope_for_join(scope), "location_id", "inner")
 
 
 def keep_usable(df: DataFrame, allowed: Iterable[str] = ALLOWED_POLLUTANTS) -> DataFrame:
@@ -92,14 +92,15 @@ def keep_usable(df: DataFrame, allowed: Iterable[str] = ALLOWED_POLLUTANTS) -> D
 def dedup_readings(df: DataFrame, key: Sequence[str] = READING_KEY) -> DataFrame:
     """One row per reading key; NaN values compare equal, as do nulls.
 
-    The survivor is the row with the least remaining columns, so a rerun
-    over the same input always writes the same Silver. The key includes
-    the timestamp, so no single key is hot even when one station sends a
-    large share of all rows.
+    The survivor is the row with the least remaining columns (in column
+    order, nulls first), so a rerun over the same input always writes the
+    same Silver. Rows are shuffled once by the key and ranked within it;
+    the key includes the timestamp, so no single key is hot even when one
+    station sends a large share of all rows.
     """
     rest = [c for c in df.columns if c not in key]
-    picked = df.groupBy(*key).agg(F.min(F.struct(*rest)).alias("_survivor"))
-    return picked.select(*key, *(F.col(f"_survivor.{c}").alias(c) for c in rest)).select(*df.columns)
+    order = Window.partitionBy(*key).orderBy(*(F.col(c).asc_nulls_first() for c in rest))
+    return df.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def stamp_batch_date(df: DataFrame, batch_date: dt.date | str | None = None) -> DataFrame:
@@ -137,9 +138,7 @@ def conformed_with_scope(raw: DataFrame, scope: DataFrame) -> DataFrame:
     Unknown stations get a null city; repeated scope ids multiply rows.
     This is what the raw-data checks measure.
     """
-    return conform_readings(raw).join(
-        bounded_broadcast(scope_for_join(scope)), "location_id", "left"
-    )
+    return conform_readings(raw).join(scope_for_join(scope), "location_id", "left")
 
 
 def classify_readings(raw: DataFrame, scope: DataFrame) -> DataFrame:
@@ -155,7 +154,7 @@ def classify_readings(raw: DataFrame, scope: DataFrame) -> DataFrame:
         parse_measurement_time("datetime").alias("_ts"),
         normalize_pollutant("parameter").alias("_pollutant"),
     )
-    joined = conformed.join(bounded_broadcast(ids), F.col("_loc") == F.col("_scope_id"), "left")
+    joined = conformed.join(ids, F.col("_loc") == F.col("_scope_id"), "left")
     outcome = (
         F.when(F.col("_loc").isNull(), F.lit(REJECT_REASONS[0]))
         .when(F.col("_scope_id").isNull(), F.lit(REJECT_REASONS[1]))
