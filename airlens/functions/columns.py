@@ -46,12 +46,14 @@ def is_blank(c: str | Column) -> Column:
 
 
 def casefold(c: str | Column) -> Column:
-    """Caseless form of text: full folding of 'ß' to 'ss', then lower case.
+    """Caseless form of text, with full folding ('ß' and 'ẞ' become 'ss').
 
-    Upper-casing first maps 'ß' to 'SS' and other letters to forms whose
-    lower case is their folded form.
+    Upper-casing with full case mappings turns 'ß' into 'SS' and ligatures
+    into their letters; lower-casing that gives the folded form. The
+    replace step both maps the capital sharp s and keeps the optimizer from
+    collapsing lower(upper(x)) into lower(x), which would skip the mapping.
     """
-    return F.lower(F.upper(col_of(c)))
+    return F.lower(F.replace(F.upper(col_of(c)), F.lit("ẞ"), F.lit("SS")))
 
 
 def integer_id(c: str | Column) -> Column:

@@ -394,7 +394,7 @@ SELECT count(*) AS row_count,
        count(*) FILTER (WHERE coalesce(id, '') <> '') - count(DISTINCT CASE WHEN coalesce(id, '') <> '' THEN id END)
          AS repeated_id_rows,
        count(DISTINCT CASE WHEN coalesce(city, '') <> '' AND coalesce(country, '') <> ''
-                           THEN lower(upper(city)) || chr(0) || upper(country) END) AS distinct_city_country
+                           THEN replace(lower(upper(city)), 'ß', 'ss') || chr(0) || upper(country) END) AS distinct_city_country
 FROM r"""
 
 # The registry checks with the default expectation of five registry rows.
@@ -405,7 +405,7 @@ SELECT *, blank_id_rows = 0 AND blank_city_or_country_rows = 0 AND repeated_id_r
 FROM checks"""
 
 _COMPARABLE = f"""
-  SELECT DISTINCT {_strip('location_id')} AS location_id, lower(upper({_strip('city')})) AS city,
+  SELECT DISTINCT {_strip('location_id')} AS location_id, replace(lower(upper({_strip('city')})), 'ß', 'ss') AS city,
          upper({_strip('country')}) AS country
   FROM {{table}}
   WHERE NOT ({_blank('location_id')}) AND NOT ({_blank('city')}) AND NOT ({_blank('country')})"""
@@ -559,9 +559,9 @@ WITH c1 AS (SELECT 1 AS check_order, 'files_exist' AS check_name, count(DISTINCT
 c2 AS (SELECT 2, 'snapshot_valid',
               count(*) FILTER (WHERE {_blank('location_id')} OR {_blank('city')} OR {_blank('country')}),
               count(*) AS rows FROM registry_snapshot),
-reg AS (SELECT DISTINCT {_strip('location_id')} AS i, lower(upper({_strip('city')})) AS c, {_strip('country')} AS k
+reg AS (SELECT DISTINCT {_strip('location_id')} AS i, replace(lower(upper({_strip('city')})), 'ß', 'ss') AS c, {_strip('country')} AS k
         FROM station_registry WHERE NOT ({_blank('location_id')})),
-snap AS (SELECT DISTINCT {_strip('location_id')} AS i, lower(upper({_strip('city')})) AS c, {_strip('country')} AS k
+snap AS (SELECT DISTINCT {_strip('location_id')} AS i, replace(lower(upper({_strip('city')})), 'ß', 'ss') AS c, {_strip('country')} AS k
          FROM registry_snapshot),
 c3 AS (SELECT 3, 'snapshot_matches_registry',
               (SELECT count(*) FROM (SELECT * FROM reg EXCEPT SELECT * FROM snap))

@@ -104,3 +104,39 @@ def assert_same_rows(spark_rows, sql_rows, columns=None):
         assert len(a) == len(b)
         for j, (x, y) in enumerate(zip(a, b)):
             assert _close(x, y), f"row {i} column {columns[j] if columns else j}: spark {a} vs sql {b}"
+
+
+RAW_DEFAULTS = {
+    "location_id": "159",
+    "sensors_id": "1",
+    "location": " London Station ",
+    "datetime": "2024-01-01T00:00:00Z",
+    "lat": 51.5,
+    "lon": -0.1,
+    "parameter": "pm25",
+    "units": " ug/m3 ",
+    "value": 10.0,
+    "source_file": "records/csv.gz/locationid=159/year=2024/month=01/location-159-20240101.csv.gz",
+}
+
+
+def raw_frame(spark, rows):
+    """Raw readings from dicts that override a default London PM2.5 reading."""
+    from airlens.schemas import BRONZE_WITH_SOURCE_SCHEMA
+
+    full = [tuple({**RAW_DEFAULTS, **r}[f.name] for f in BRONZE_WITH_SOURCE_SCHEMA.fields) for r in rows]
+    return spark.createDataFrame(full, BRONZE_WITH_SOURCE_SCHEMA)
+
+
+# The five-station registry used by the reference project's own tests.
+FIVE_CITY_REGISTRY = [
+    ("159", "London", "GB"),
+    ("2451", "New York", "US"),
+    ("8118", "Delhi", "IN"),
+    ("1451", "Beijing", "CN"),
+    ("3019", "Berlin", "DE"),
+]
+
+
+def registry_frame(spark, rows=FIVE_CITY_REGISTRY):
+    return spark.createDataFrame(rows, "location_id string, city string, country string")
