@@ -128,7 +128,7 @@ def raw_frame(spark, rows):
     return spark.createDataFrame(full, BRONZE_WITH_SOURCE_SCHEMA)
 
 
-# The five-station registry used by the reference project's own tests.
+# A five-station registry, one station per city.
 FIVE_CITY_REGISTRY = [
     ("159", "London", "GB"),
     ("2451", "New York", "US"),

@@ -23,7 +23,7 @@ def key(loc, day: str, ext=".csv.gz"):
     return f"records/csv.gz/locationid={loc}/year={day[:4]}/month={day[4:6]}/location-{loc}-{day}{ext}"
 
 
-def test_backfill_window_of_the_reference_tests(spark):
+def test_backfill_window_spans_january_two_years_back(spark):
     parts = ingest.backfill_partitions(registry_frame(spark, [("159", "London", "GB")]), "2026-03-10").collect()
     months = [(r["year"], r["month"]) for r in parts]
     assert len(months) == 27 and months[0] == (2024, 1) and months[-1] == (2026, 3)

@@ -97,7 +97,7 @@ def test_load_scope_trims_and_requires_rows(spark):
         load_scope(registry_frame(spark, [("1", "", "XX")]))
 
 
-def test_registry_of_the_reference_tests_loads_five_rows(spark):
+def test_five_city_registry_loads_five_rows(spark):
     rows = load_scope(registry_frame(spark)).collect()
     assert len(rows) == 5 and rows[0]["location_id"] == "159" and rows[-1]["city"] == "Berlin"
 
@@ -141,7 +141,7 @@ def test_overwrite_replaces_and_append_adds_partitions(spark):
         "batch_date=2024-02-01", "batch_date=2024-02-02"]
 
 
-def _reference_silver_fixture(spark, folder):
+def _clean_silver_fixture(spark, folder):
     """Five clean readings stored with text time columns and no sensor_id."""
     rows = [
         ("London", "GB", 159, "London Station", "pm25", 10.0, 51.5, -0.1),
@@ -163,7 +163,7 @@ def _reference_silver_fixture(spark, folder):
 
 def test_quality_report_passes_clean_silver_with_loose_schema(spark):
     folder = tempfile.mkdtemp(prefix="silver-", dir="/tmp")
-    _reference_silver_fixture(spark, folder)
+    _clean_silver_fixture(spark, folder)
     stored = sinks.read_silver(spark, folder)
     report = quality.silver_quality_report(stored, load_scope(registry_frame(spark))).first()
     assert report["status"] == "pass" and report["row_count"] == 5
@@ -175,7 +175,7 @@ def test_quality_report_passes_clean_silver_with_loose_schema(spark):
 
 def test_quality_report_fails_on_missing_city_nan_and_duplicates(spark):
     folder = tempfile.mkdtemp(prefix="silver-", dir="/tmp")
-    _reference_silver_fixture(spark, folder)
+    _clean_silver_fixture(spark, folder)
     stored = sinks.read_silver(spark, folder)
     broken = stored.where(F.col("city") != "Berlin").unionByName(stored.where(F.col("city") == "London")).withColumn(
         "measurement_value", F.when(F.col("city") == "Delhi", F.lit(float("nan"))).otherwise(F.col("measurement_value"))
