@@ -24,8 +24,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_coarse_input(df: DataFrame, column: str) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has cores.
+
+    Parsing raw readings is CPU-bound, and a table stored as a few large
+    row groups would leave most cores idle. Such input is hash-partitioned
+    by `column` (rows of one file stay together) across all cores first. A
+    large table already arrives in many more splits than cores and is left
+    as it is, so it never pays for this extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, column)
+    return df
+
+
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, READINGS)
+    """Raw readings, spread over the cores when the stored table is coarse."""
+    return spread_coarse_input(read_table(spark, root, READINGS), "source_file")
 
 
 def registry(spark: SparkSession, root: str) -> DataFrame:
