@@ -100,3 +100,22 @@ def test_fact_projection_types_text_columns_and_fills_sensor(spark):
     rows = fact.collect()
     assert len(rows) == 1 and rows[0]["pollutant"] == "pm25" and rows[0]["sensor_id"] is None
     assert rows[0]["measurement_datetime"] == dt.datetime(2020, 1, 1) and rows[0]["batch_date"] is None
+
+
+def test_exact_percentiles_hold_with_a_coarse_sketch(spark):
+    import math
+    import random
+
+    rng = random.Random(3)
+    # Made-up skewed groups: one large group with many ties and NaN, two small ones.
+    rows = [("big", float(rng.choice([1, 2, 2, 3, 5, 8, 13]) if rng.random() > 0.05 else float("nan"))) for _ in range(3000)]
+    rows += [("small", float(v)) for v in (4, 1, 3)] + [("one", float("-inf"))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for accuracy in (5, 100, 10_000):
+        got = {r["g"]: r for r in marts.exact_percentiles(df, ["g"], "v", [0.5, 0.95], ["p50", "p95"], accuracy).collect()}
+        for name in ("big", "small", "one"):
+            vals = sorted((v for gg, v in rows if gg == name), key=lambda x: (not math.isnan(x), x))
+            for p, col in ((0.5, "p50"), (0.95, "p95")):
+                want = vals[math.ceil(p * len(vals)) - 1]
+                have = got[name][col]
+                assert (math.isnan(want) and math.isnan(have)) or want == have, (name, p, accuracy)
