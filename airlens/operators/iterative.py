@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airlens.config import ensure_checkpoint_dir
 from airlens.functions.columns import is_finite
+from airlens.operators.scope import bounded_broadcast
 
 # Mean Earth radius in kilometres used for great-circle distances.
 EARTH_RADIUS_KM = 6371.0088
@@ -53,7 +54,10 @@ def sigma_clipped_baseline(
             F.stddev_pop("v").alias("_s"),
         )
         within = F.abs(F.col("v") - F.col("_m")) <= F.lit(sigmas) * F.col("_s")
-        survivors = kept.join(stats, g).where(within).select(*g, "v")
+        # One row per group: broadcast after a size check, so the values,
+        # where one station may hold a third of all rows, are not shuffled.
+        stats = _reliable(stats)
+        survivors = kept.join(bounded_broadcast(stats), g).where(within).select(*g, "v")
         survivors = _reliable(survivors)
         remaining = survivors.groupBy(*g).agg(F.count(F.lit(1)).alias("_after"))
         step = _reliable(

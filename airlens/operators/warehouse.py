@@ -99,11 +99,13 @@ def fact_row_count(fact: DataFrame) -> DataFrame:
 def fact_layout(fact: DataFrame) -> DataFrame:
     """Rows arranged for the day-partitioned, city-and-pollutant ordered fact files.
 
-    Rows are range-partitioned on (day, city, pollutant), so a busy day is
-    split across several tasks instead of landing in one, and each task's
-    rows are sorted so files carry tight min/max statistics for pruning.
+    Rows are range-partitioned on (day, city, pollutant, station, time):
+    the leading keys keep each file's rows in day, city and pollutant
+    order, so files carry tight min/max statistics for pruning, and the
+    trailing keys let a busy city-day split across several tasks instead
+    of landing in one.
     """
-    keys = ["measurement_date", "city", "pollutant"]
+    keys = ["measurement_date", "city", "pollutant", "location_id", "measurement_datetime"]
     return fact.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
