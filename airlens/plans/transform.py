@@ -122,17 +122,6 @@ def bronze_to_silver_append(
     return stored.where(F.col("batch_date") == F.lit(str(batch_date)).cast("date"))
 
 
-def merge_into_silver(stored: DataFrame, incoming: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Upsert by reading key: stored rows win, new keys are added.
-
-    A left-anti join on the key finds the incoming rows that are new; the
-    stored rows are kept as they are, so merging the same files twice
-    changes nothing. NaN values compare equal in the key.
-    """
-    fresh = incoming.join(stored.select(*key), list(key), "left_anti")
-    return stored.unionByName(fresh)
-
-
 def silver_merge_new_files(
     spark: SparkSession,
     root: str,

@@ -31,16 +31,10 @@ def scan_bronze_csv(spark: SparkSession, paths: str | Sequence[str], recursive:
     return reader.csv(roots).withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def relative_key(path_col: str | F.Column, root: str) -> F.Column:
-    """Path of a file relative to a root folder, as archive keys are written."""
-    c = F.col(path_col) if isinstance(path_col, str) else path_col
-    prefix = root.rstrip("/") + "/"
-    return F.regexp_replace(c, r"^.*?" + _escape(prefix.split(":", 1)[-1].lstrip("/")), "")
-
-
-def _escape(text: str) -> str:
-    specials = set(r"\.^$|?*+()[]{}")
-    return "".join("\\" + ch if ch in specials else ch for ch in text)
+def _without_scheme(path: str) -> str:
+    """A path with any 'scheme:' prefix and leading slashes removed."""
+    tail = path.split(":", 1)[1] if ":" in path.split("/", 1)[0] else path
+    return tail.lstrip("/")
 
 
 def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
@@ -56,8 +50,11 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
         .load(root)
         .select("path", "length", "modificationTime")
     )
+    # Keys are paths relative to the root, as archive keys are written.
+    prefix = _without_scheme(root.rstrip("/")) + "/"
+    relative = F.substring_index(F.col("path"), prefix, -1)
     return listing.select(
-        relative_key("path", root).alias("object_key"),
+        relative.alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
     )

@@ -225,3 +225,23 @@ def test_raw_csv_archive_is_read_with_lineage(spark):
     assert rows[1]["datetime"] is None and rows[1]["value"] is None
     assert rows[0]["source_file"].endswith("location-159-20240101.csv.gz")
     assert "locationid" not in rows[0].asDict()
+
+
+def test_listing_files_gives_keys_relative_to_the_root(spark):
+    from airlens.operators.ingest import file_manifest
+    from airlens.sources.bronze import list_files
+
+    root = tempfile.mkdtemp(prefix="bronze-list-", dir="/tmp")
+    day = os.path.join(root, "records/csv.gz/locationid=159/year=2024/month=01")
+    os.makedirs(day)
+    for name, body in (("location-159-20240101.csv.gz", b"abc"), ("notes.json", b"{}")):
+        with open(os.path.join(day, name), "wb") as fh:
+            fh.write(body)
+    listing = list_files(spark, root)
+    keys = sorted(r["object_key"] for r in listing.collect())
+    assert keys == ["records/csv.gz/locationid=159/year=2024/month=01/location-159-20240101.csv.gz",
+                    "records/csv.gz/locationid=159/year=2024/month=01/notes.json"]
+    landed = listing.withColumnRenamed("last_modified", "landed_at")
+    manifest = file_manifest(listing, landed).collect()
+    assert {(r["side"], r["location_id"], r["year"], r["month"]) for r in manifest} == {
+        ("archive", 159, 2024, 1), ("landed", 159, 2024, 1)}
