@@ -333,3 +333,31 @@ def sample_readings(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     return silver.where(u < F.lit(fraction))
 
+
+
+def station_inventory(staging: DataFrame) -> DataFrame:
+    """What each station reports: per pollutant, first and last reading, days with data, units.
+
+    A catalogue of the network for analysts choosing stations; one
+    aggregation pass with map-side combine.
+    """
+    return staging.groupBy("city", "country", "location_id", "pollutant").agg(
+        F.min("measurement_datetime").alias("first_reading"),
+        F.max("measurement_datetime").alias("last_reading"),
+        F.count_distinct("measurement_date").alias("days_with_data"),
+        F.count(F.lit(1)).alias("readings"),
+        F.sort_array(F.collect_set("measurement_unit")).alias("units"),
+    )
+
+
+def weekday_profile(staging: DataFrame) -> DataFrame:
+    """Mean level by UTC day of week (1 = Monday) per city and pollutant: the weekly cycle.
+
+    Traffic-related pollutants drop at weekends; the profile shows how
+    much. Means are exact and rounded to 3 decimals like the marts.
+    """
+    weekday = ((F.dayofweek("measurement_date") + 5) % 7 + 1).cast("int")
+    return staging.groupBy("city", "country", "pollutant", weekday.alias("weekday")).agg(
+        exact_mean("measurement_value", 3).alias("avg_value"),
+        F.count(F.lit(1)).alias("readings"),
+    )

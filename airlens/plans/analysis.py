@@ -145,3 +145,13 @@ def reading_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 def station_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Stations clustered by the shape of their daily PM2.5 cycle."""
     return models.station_profile_clusters(transform.silver(spark, root, keep=("datetime",)), k=k)
+
+
+def station_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and pollutant: first and last reading, days with data, readings and units."""
+    return analytics.station_inventory(staging(spark, root))
+
+
+def weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean level by day of week per city and pollutant."""
+    return analytics.weekday_profile(staging(spark, root))

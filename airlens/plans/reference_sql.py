@@ -598,3 +598,14 @@ SELECT location_id, pollutant, hour_start + to_hours(k) AS hour_start,
        CASE WHEN gap <= 7 THEN value + (next_value - value) * k / gap END AS value,
        gap <= 7 AS filled
 FROM gaps"""
+
+STATION_INVENTORY_SQL = f"""WITH {SILVER_CTE}
+SELECT city, country, location_id, pollutant, min(measurement_datetime) AS first_reading,
+       max(measurement_datetime) AS last_reading, count(DISTINCT measurement_date) AS days_with_data,
+       count(*) AS readings, list_sort(list_distinct(list(measurement_unit))) AS units
+FROM staging GROUP BY ALL"""
+
+WEEKDAY_PROFILE_SQL = f"""WITH {SILVER_CTE}
+SELECT city, country, pollutant, CAST(isodow(measurement_date) AS INTEGER) AS weekday,
+       {_mean('measurement_value', 3)} AS avg_value, count(*) AS readings
+FROM staging GROUP BY ALL"""

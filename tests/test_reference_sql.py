@@ -60,6 +60,8 @@ CASES = {
     "station_coordinate_drift": (analysis.station_coordinate_drift, ref.COORDINATE_DRIFT_SQL),
     "station_freshness": (analysis.station_freshness, ref.STATION_FRESHNESS_SQL),
     "gap_filled_hourly_series": (analysis.gap_filled_hourly_series, ref.GAP_FILLED_SERIES_SQL),
+    "station_inventory": (analysis.station_inventory, ref.STATION_INVENTORY_SQL),
+    "weekday_profile": (analysis.weekday_profile, ref.WEEKDAY_PROFILE_SQL),
 }
 CASES["validate_scope"] = (lambda s, r: ingest.validate_scope(s, r, None), None)
 
