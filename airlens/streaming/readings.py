@@ -233,3 +233,44 @@ def reject_monitor_updates(raw: DataFrame, scope: DataFrame) -> DataFrame:
 def finish_reject_monitor(batch: DataFrame) -> DataFrame:
     return batch.select("file_day", "outcome", "rows")
 
+
+
+def start_final_hourly_stream(
+    raw: DataFrame,
+    scope: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    allowed_lateness_hours: int = 48,
+    clock_slack_hours: int = 48,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Write each hourly window once, when it can no longer change (append mode).
+
+    For a stream that runs indefinitely. A reading may arrive up to the
+    allowed lateness before its file's day, and a file's readings run up
+    to a day and a half past midnight of that day, so with files arriving
+    in day order a window is final once the newest reading time has moved
+    `allowed_lateness_hours + clock_slack_hours` past it. The watermark
+    says exactly that, and Spark then drops the window's state. Windows
+    younger than that wait for later files; use the upsert job for a view
+    that is complete at every batch.
+    """
+    day = file_day("source_file")
+    silver = streaming_silver_rows(raw, scope)
+    too_late = day.isNotNull() & (
+        F.col("measurement_datetime") < utc_midnight(day) - F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
+    )
+    delay = f"{int(allowed_lateness_hours) + int(clock_slack_hours)} hours"
+    windows = (
+        silver.where(~too_late)
+        .withWatermark("measurement_datetime", delay)
+        .groupBy("city", "country", "pollutant", F.window("measurement_datetime", "1 hour").alias("w"))
+        .agg(*_exact_state(), F.count(F.lit(1)).alias("readings"))
+        .select(
+            "city", "country", "pollutant", F.col("w.start").alias("window_start"),
+            finish_mean().alias("avg_value"), "readings",
+        )
+    )
+    writer = windows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(out_dir)

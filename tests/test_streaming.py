@@ -13,12 +13,24 @@ from airlens.sources import tables
 from airlens.streaming import jobs
 
 
-def _split_tables(spark, src: str, parts: int) -> tuple[str, list[str]]:
-    """Copy the small tables and cut the readings into several files, by source file."""
+def _split_tables(spark, src: str, parts: int, by_day: bool = False) -> tuple[str, list[str]]:
+    """Copy the small tables and cut the readings into several files, by source file.
+
+    With `by_day`, earlier file days go to earlier parts, as files arrive in a live archive.
+    """
+    from airlens.functions.columns import file_day
+
     root = tempfile.mkdtemp(prefix="stream-tables-", dir="/tmp")
     for name in (tables.REGISTRY, tables.SNAPSHOT, tables.ARCHIVE, tables.LANDED):
         shutil.copy(tables.table_path(src, name), tables.table_path(root, name))
-    raw = tables.readings(spark, src).withColumn("_part", F.abs(F.hash("source_file")) % parts)
+    raw = tables.readings(spark, src)
+    if by_day:
+        days = F.unix_date(file_day("source_file"))
+        lo, hi = raw.select(F.min(days), F.max(days)).first()
+        part = F.least(F.floor((days - lo) * parts / (hi - lo + 1)), F.lit(parts - 1))
+        raw = raw.withColumn("_part", F.coalesce(part, F.lit(0)).cast("int"))
+    else:
+        raw = raw.withColumn("_part", F.abs(F.hash("source_file")) % parts)
     staged = tempfile.mkdtemp(prefix="stream-parts-", dir="/tmp") + "/by_part"
     raw.write.partitionBy("_part").parquet(staged)
     files = []
@@ -101,3 +113,22 @@ def test_new_file_ingest_lands_each_key_once(spark, sf0001):
     again = jobs.stream_new_file_ingest(spark, sf0001, out_dir=out)
     assert again.count() == first
     assert again.groupBy("object_key").count().where("count > 1").count() == 0
+
+
+def test_final_hourly_windows_are_written_once_and_match(spark, sf0001):
+    from airlens.streaming import readings as rs
+
+    root, files = _split_tables(spark, sf0001, 3, by_day=True)
+    out = tempfile.mkdtemp(prefix="stream-final-", dir="/tmp")
+    scope = load_scope(tables.registry(spark, root))
+    for i in range(3):
+        _land(spark, root, files, i)
+        raw = rs.read_raw_stream(spark, f"{root}/{tables.READINGS}*.parquet")
+        query = rs.start_final_hourly_stream(raw, scope, f"{out}/windows", f"{out}/_checkpoint")
+        query.awaitTermination()
+    final = spark.read.parquet(f"{out}/windows")
+    assert final.groupBy("city", "country", "pollutant", "window_start").count().where("count > 1").count() == 0
+    complete = jobs.stream_hourly_city_means(spark, root)
+    cols = ["city", "country", "pollutant", "window_start", "readings"]
+    assert final.count() > 0
+    assert set(_rows(final, cols)) <= set(_rows(complete, cols))
