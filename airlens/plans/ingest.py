@@ -19,10 +19,6 @@ from airlens.operators import scope as scope_ops
 from airlens.sources import sinks, tables
 
 
-class InvalidScopeError(RuntimeError):
-    """The registry failed validation; ingest stops."""
-
-
 class BronzeVerificationError(RuntimeError):
     """A Bronze check failed; the transform must not run."""
 
@@ -123,11 +119,8 @@ def land_files(spark: SparkSession, selected: DataFrame, log_dir: str) -> DataFr
     The log is appended through Spark's commit protocol, so a rerun after a
     stop records exactly the keys still missing.
     """
-    try:
-        already = spark.read.parquet(log_dir).select("object_key")
-        todo = selected.join(already, "object_key", "left_anti")
-    except Exception:
-        todo = selected
+    already = sinks.read_if_present(spark, log_dir)
+    todo = selected if already is None else selected.join(already.select("object_key"), "object_key", "left_anti")
     record = todo.select(
         "object_key", F.col("size_bytes").cast("bigint"), F.current_timestamp().alias("landed_at")
     ).dropDuplicates(["object_key"])

@@ -78,6 +78,16 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored Parquet table, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def write_json_document(df: DataFrame, path: str) -> None:
     """Store a one-row report as one JSON document, null fields kept."""
     df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)

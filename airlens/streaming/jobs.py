@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airlens.config import SILVER_COLUMNS, new_output_dir, prepare_session
 from airlens.functions.columns import is_station_file, key_location_text
 from airlens.operators import scope as scope_ops
-from airlens.sources import tables
+from airlens.sources import sinks, tables
 from airlens.streaming import readings as rs
 
 
@@ -136,12 +136,9 @@ def stream_new_file_ingest(
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        try:
-            done = spark.read.parquet(log_dir).select("object_key")
-            batch = batch.join(done, "object_key", "left_anti")
-        except Exception as err:  # first batch: no log yet
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
+        done = sinks.read_if_present(spark, log_dir)
+        if done is not None:
+            batch = batch.join(done.select("object_key"), "object_key", "left_anti")
         batch.write.mode("append").parquet(log_dir)
 
     query = (
@@ -152,7 +149,7 @@ def stream_new_file_ingest(
         .start()
     )
     _await(query)
-    try:
-        return spark.read.parquet(log_dir).select("object_key", "size_bytes", "last_modified")
-    except Exception:
+    landed_log = sinks.read_if_present(spark, log_dir)
+    if landed_log is None:
         return spark.createDataFrame([], "object_key string, size_bytes bigint, last_modified timestamp")
+    return landed_log.select("object_key", "size_bytes", "last_modified")
