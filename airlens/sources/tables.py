@@ -58,3 +58,20 @@ def archive(spark: SparkSession, root: str) -> DataFrame:
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LANDED)
+
+
+class RegistryHeaderError(ValueError):
+    """A registry CSV file lacks one of the location_id, city and country columns."""
+
+
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A station registry kept as a CSV file with a header line.
+
+    Columns are taken by name, all as text; the file must have
+    location_id, city and country columns (others are ignored).
+    """
+    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    missing = [c for c in ("location_id", "city", "country") if c not in df.columns]
+    if missing:
+        raise RegistryHeaderError(f"registry file {path} lacks columns {missing}")
+    return df.select("location_id", "city", "country")

@@ -123,3 +123,25 @@ def test_reconciliation_statuses(spark):
            ingest.landed_archive_reconciliation(archive, landed).collect()}
     assert got == {"a.csv.gz": ("not_landed", 0), "b.csv.gz": ("match", 1),
                    "c.csv.gz": ("size_mismatch", 2), "d.csv.gz": ("gone_upstream", 1)}
+
+
+def test_registry_csv_needs_its_three_columns(spark):
+    import os
+    import tempfile
+
+    import pytest
+
+    from airlens.operators.scope import load_scope
+    from airlens.sources.tables import RegistryHeaderError, read_registry_csv
+
+    folder = tempfile.mkdtemp(prefix="registry-", dir="/tmp")
+    good = os.path.join(folder, "good.csv")
+    with open(good, "w") as fh:
+        fh.write("location_id,city,country,note\n159,London,gb,x\n 0007 ,\tParis ,fr,\n")
+    rows = [tuple(r) for r in load_scope(read_registry_csv(spark, good)).collect()]
+    assert rows == [("159", "London", "GB"), ("0007", "Paris", "FR")]
+    bad = os.path.join(folder, "bad.csv")
+    with open(bad, "w") as fh:
+        fh.write("id,city,country\n1,a,b\n")
+    with pytest.raises(RegistryHeaderError):
+        read_registry_csv(spark, bad)
