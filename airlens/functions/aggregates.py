@@ -59,22 +59,8 @@ def nan_min(c: str | Column) -> Column:
     return F.when(F.count_if(is_nan(v)) > 0, F.lit(NAN)).otherwise(F.min(v))
 
 
-def nan_max(c: str | Column) -> Column:
-    """Maximum where any NaN makes the result NaN (Spark already orders NaN last)."""
-    return F.max(col_of(c))
-
 
 def max_ignoring_nan(c: str | Column) -> Column:
     """Largest value, skipping NaN unless every value is NaN."""
     v = col_of(c)
     return F.coalesce(F.max(F.when(~is_nan(v), v)), F.max(v))
-
-
-def min_ignoring_nan(c: str | Column) -> Column:
-    """Smallest value, skipping NaN unless every value is NaN (Spark orders NaN last)."""
-    return F.min(col_of(c))
-
-
-def nan_last_order_key(c: str | Column) -> Column:
-    """Boolean that sorts NaN rows after every number when ordered ascending."""
-    return is_nan(col_of(c))

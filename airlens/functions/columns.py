@@ -153,10 +153,6 @@ def key_parts(key: str | Column) -> tuple[Column, Column, Column]:
     return loc, year, month
 
 
-def is_well_formed_station_key(key: str | Column) -> Column:
-    k = col_of(key)
-    return k.rlike(_KEY_PARTS) & k.endswith(RECORDS_SUFFIX)
-
 
 def is_nan(c: str | Column) -> Column:
     return F.coalesce(F.isnan(col_of(c)), F.lit(False))
