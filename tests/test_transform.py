@@ -245,3 +245,34 @@ def test_listing_files_gives_keys_relative_to_the_root(spark):
     manifest = file_manifest(listing, landed).collect()
     assert {(r["side"], r["location_id"], r["year"], r["month"]) for r in manifest} == {
         ("archive", 159, 2024, 1), ("landed", 159, 2024, 1)}
+
+
+def test_merge_of_new_files_keeps_stored_rows_and_is_repeatable(spark, sf0001):
+    from airlens.config import READING_KEY
+    from airlens.plans import transform
+
+    out = tempfile.mkdtemp(prefix="silver-merge-", dir="/tmp") + "/silver"
+    merged = transform.silver_merge_new_files(
+        spark, sf0001, since="2025-06-01 00:00:00", old_batch="2025-06-01", new_batch="2025-07-01", silver_dir=out)
+    keys = sorted(str(tuple(r)) for r in merged.select(*READING_KEY).collect())
+    full = transform.silver(spark, sf0001)
+    assert keys == sorted(str(tuple(r)) for r in full.select(*READING_KEY).collect())
+    batches = {r[0] for r in merged.select("batch_date").distinct().collect()}
+    assert batches == {dt.date(2025, 6, 1), dt.date(2025, 7, 1)}
+    first = sorted(map(str, merged.collect()))
+    again = transform.silver_merge_new_files(
+        spark, sf0001, since="2025-06-01 00:00:00", old_batch="2025-06-01", new_batch="2025-07-01", silver_dir=out)
+    assert sorted(map(str, again.collect())) == first
+
+
+def test_append_adds_only_the_new_files_as_one_batch(spark, sf0001):
+    from airlens.plans import transform
+
+    out = tempfile.mkdtemp(prefix="silver-append-", dir="/tmp") + "/silver"
+    appended = transform.bronze_to_silver_append(
+        spark, sf0001, batch_date="2026-03-11", since="2025-12-01 00:00:00", silver_dir=out)
+    rows = appended.collect()
+    assert rows and {r["batch_date"] for r in rows} == {dt.date(2026, 3, 11)}
+    landed = spark.read.parquet(f"{sf0001}/landed_files.parquet").where("landed_at > timestamp'2025-12-01 00:00:00'")
+    new_keys = {r[0] for r in landed.select("object_key").collect()}
+    assert {r["source_file"] for r in rows} <= new_keys
