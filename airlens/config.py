@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # The five pollutants the transform keeps, in the order reports list them.
@@ -89,6 +90,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder the Spark context holds, if the session exposes a context."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except (AttributeError, PySparkNotImplementedError):
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
@@ -96,14 +105,9 @@ def shared_root(spark: SparkSession) -> str:
     to a folder below the session's warehouse directory, which is the
     cluster's own table storage.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = _context_checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_airlens_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_airlens_checkpoints"
     return root.rstrip("/")
 
 
@@ -114,6 +118,12 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure DataFrame.checkpoint() has a reliable, shared target."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return spark.sparkContext.getCheckpointDir()
+    current = _context_checkpoint_dir(spark)
+    if current:
+        return current
+    root = shared_root(spark)
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except (AttributeError, PySparkNotImplementedError):
+        return root
+    return spark.sparkContext.getCheckpointDir() or root

@@ -7,6 +7,7 @@ listing of landed files.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 READINGS = "aq_readings"
@@ -33,8 +34,12 @@ def spread_coarse_input(df: DataFrame, column: str) -> DataFrame:
     large table already arrives in many more splits than cores and is left
     as it is, so it never pays for this extra shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkNotImplementedError):
+        return df  # a remote session exposes no splits; leave the plan as it is
+    if splits < parallelism:
         return df.repartition(parallelism, column)
     return df
 
