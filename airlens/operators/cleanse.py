@@ -123,13 +123,22 @@ def silver_rows(
     `expected_cities` narrows the result to listed cities (case-sensitive);
     by default every scope city is kept. Columns named in `keep` travel
     along as raw_<name>, taken from the surviving row.
+
+    The cheap filters (a value, a supported pollutant) run at the scan. The
+    reading-time check is applied after deduplication through a flag
+    column: the time is part of the key, so the result is the same, and the
+    optimizer cannot push the parse down next to the scan, where it would
+    run a second time and, on coarse input, in one task.
     """
-    rows = keep_usable(enrich_with_scope(conform_readings(raw, aliases, keep), scope), allowed)
+    rows = enrich_with_scope(conform_readings(raw, aliases, keep), scope).where(
+        F.col("measurement_value").isNotNull() & is_allowed_pollutant("pollutant", allowed)
+    )
     if expected_cities is not None:
         rows = rows.where(F.col("city").isin(*list(expected_cities)))
     rows = stamp_batch_date(rows, batch_date)
     extra = [f"raw_{c}" for c in keep]
-    return dedup_readings(rows.select(*SILVER_COLUMNS, *extra))
+    flagged = rows.select(*SILVER_COLUMNS, *extra, F.col("measurement_datetime").isNotNull().alias("_timed"))
+    return dedup_readings(flagged).where(F.col("_timed")).drop("_timed")
 
 
 def conformed_with_scope(raw: DataFrame, scope: DataFrame) -> DataFrame:

@@ -42,12 +42,15 @@ def _typed(df: DataFrame, field: T.StructField):
     return c.cast(field.dataType).alias(field.name)
 
 
-def fact_projection(silver: DataFrame) -> DataFrame:
+def fact_projection(silver: DataFrame, drop_incomplete: bool = True) -> DataFrame:
     """Silver as fact rows: all 14 columns in their declared types.
 
     Pollutant is lower-cased; a Silver table stored without sensor_id gets
     null there. Rows whose reading time or day cannot be converted are
     dropped; a missing batch date stays. Repeated Silver rows stay repeated.
+    `drop_incomplete=False` skips that check for Silver just built by
+    silver_rows, which never lacks a time or day; the check would otherwise
+    be pushed down to the raw scan and parse every reading time twice.
     """
     cols = []
     for field in SILVER_SCHEMA.fields:
@@ -55,9 +58,10 @@ def fact_projection(silver: DataFrame) -> DataFrame:
         if field.name == "pollutant":
             c = F.lower(F.col("pollutant")).alias("pollutant")
         cols.append(c)
-    return silver.select(*cols).where(
-        F.col("measurement_datetime").isNotNull() & F.col("measurement_date").isNotNull()
-    )
+    typed = silver.select(*cols)
+    if not drop_incomplete:
+        return typed
+    return typed.where(F.col("measurement_datetime").isNotNull() & F.col("measurement_date").isNotNull())
 
 
 def staging_readings(fact: DataFrame) -> DataFrame:

@@ -18,7 +18,12 @@ class QualityGateError(RuntimeError):
 
 def staging(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows over the fact rows derived from the raw readings (not stored)."""
-    return warehouse.staging_readings(warehouse.fact_projection(transform.silver(spark, root)))
+    return warehouse.staging_readings(fact_rows(spark, root))
+
+
+def fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows derived from Silver built from the raw readings (not stored)."""
+    return warehouse.fact_projection(transform.silver(spark, root), drop_incomplete=False)
 
 
 def staging_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -59,17 +64,17 @@ def load_fact_table(
 
 def fact_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows in the fact table after a load."""
-    return warehouse.fact_row_count(warehouse.fact_projection(transform.silver(spark, root)))
+    return warehouse.fact_row_count(fact_rows(spark, root))
 
 
 def dim_city(spark: SparkSession, root: str) -> DataFrame:
     """City dimension: stations and reading-weighted mean coordinates."""
-    return warehouse.dim_city(warehouse.fact_projection(transform.silver(spark, root)))
+    return warehouse.dim_city(fact_rows(spark, root))
 
 
 def dim_pollutant(spark: SparkSession, root: str) -> DataFrame:
     """Pollutant dimension: one reported unit per pollutant."""
-    return warehouse.dim_pollutant(warehouse.fact_projection(transform.silver(spark, root)))
+    return warehouse.dim_pollutant(fact_rows(spark, root))
 
 
 def mart_city_pollution_trends(spark: SparkSession, root: str) -> DataFrame:
