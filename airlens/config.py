@@ -10,7 +10,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The five pollutants the transform keeps, in the order reports list them.
 ALLOWED_POLLUTANTS: tuple[str, ...] = ("pm25", "pm10", "no2", "co", "o3")
@@ -116,14 +116,15 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/airlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure DataFrame.checkpoint() has a reliable, shared target."""
-    current = _context_checkpoint_dir(spark)
-    if current:
-        return current
-    root = shared_root(spark)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except (AttributeError, PySparkNotImplementedError):
-        return root
-    return spark.sparkContext.getCheckpointDir() or root
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write rows once to a fresh folder below the shared root and read them back.
+
+    Cuts the lineage like a reliable checkpoint, in a single pass over the
+    input (a checkpoint of an unpersisted DataFrame computes it twice), and
+    the stored files outlive any executor. The folder belongs to this run.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

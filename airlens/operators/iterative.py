@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.config import ensure_checkpoint_dir
+from airlens.config import materialize
 from airlens.functions.columns import is_finite
 from airlens.operators.scope import bounded_broadcast
 
@@ -22,9 +22,8 @@ EARTH_RADIUS_KM = 6371.0088
 
 
 def _reliable(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing the rows to the session's shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing the rows once to the session's shared folder."""
+    return materialize(df, "pass")
 
 
 def sigma_clipped_baseline(

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.config import ensure_checkpoint_dir
+from airlens.config import materialize
 from airlens.functions.aggregates import exact_mean
 from airlens.functions.columns import is_finite, utc_hour
 from airlens.operators.scope import bounded_broadcast
@@ -112,17 +112,16 @@ def reading_anomaly_scores(
         F.count(F.lit(1)).alias("pattern_readings"),
     )
     # The pattern has one row per station, pollutant and hour. It is written
-    # to the checkpoint folder once, size-checked and broadcast, so the
+    # to the shared folder once, size-checked and broadcast, so the
     # readings (one station may hold a third of them) are never shuffled
     # to meet it.
-    ensure_checkpoint_dir(silver.sparkSession)
-    centre = bounded_broadcast(centre.checkpoint(eager=True))
+    centre = bounded_broadcast(materialize(centre, "anomaly-centre"))
     spread = (
         finite.join(centre, g)
         .groupBy(*g)
         .agg(F.percentile_approx(F.abs(F.col("measurement_value") - F.col("expected_value")), 0.5, accuracy).alias("_mad"))
     )
-    pattern = bounded_broadcast(centre.join(spread, g).checkpoint(eager=True))
+    pattern = bounded_broadcast(materialize(centre.join(spread, g), "anomaly-pattern"))
     scale = F.col("_mad") * MAD_TO_SD
     dev = F.abs(F.col("measurement_value") - F.col("expected_value"))
     score = (
