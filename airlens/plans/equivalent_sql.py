@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, over the input tables as views.
+"""SQL equivalents of the jobs, in DuckDB's dialect, over the input tables as views.
 
 Each constant states in plain SQL what one job returns, with the same
 rules as the Spark code: ids and times conformed the same way, exact

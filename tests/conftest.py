@@ -48,7 +48,7 @@ def odd() -> str:
 
 
 def run_duckdb(sql: str, root: str):
-    """Run reference SQL over the input tables registered as views; return rows as tuples."""
+    """Run equivalent SQL over the input tables registered as views; return rows as tuples."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:

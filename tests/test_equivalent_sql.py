@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, run in DuckDB over the same tables.
+"""Each job equals its equivalent SQL, run in DuckDB over the same tables.
 
 Runs on the sf0.01 tables and on the small copy with nulls, repeated rows
 and repeated keys.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from airlens.plans import analysis, ingest, reference_sql as ref, reporting, transform
+from airlens.plans import analysis, ingest, equivalent_sql as ref, reporting, transform
 from conftest import assert_same_rows, run_duckdb
 
 CASES = {
@@ -68,7 +68,7 @@ CASES["validate_scope"] = (lambda s, r: ingest.validate_scope(s, r, None), None)
 
 @pytest.mark.parametrize("name", [n for n, (_, sql) in CASES.items() if sql is not None])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, name, folder, request):
+def test_job_matches_equivalent_sql(spark, name, folder, request):
     root = request.getfixturevalue(folder)
     job, sql = CASES[name]
     df = job(spark, root)
