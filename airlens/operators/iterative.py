@@ -69,7 +69,9 @@ def sigma_clipped_baseline(
         active = step.where(F.col("_after") < F.col("_n")).select(*g)
         if active.isEmpty():
             break
-        kept = _reliable(survivors.join(active, g, "left_semi"))
+        # The stored survivors, narrowed to groups still changing; the group
+        # list is small and broadcast, so nothing is rewritten or shuffled.
+        kept = survivors.join(bounded_broadcast(active), g, "left_semi")
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)
