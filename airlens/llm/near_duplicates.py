@@ -9,9 +9,9 @@ miss each other in all tables with a chance of about 2 * (1 - s**rows)**bands:
 
 Equal sets are merged first. Then every table proposes comparisons between one
 document and the others in its bucket, comparisons are made on the full sets,
-and what is linked becomes one component. Later passes propose other pairs, but
-only between components, until a pass links nothing. So a group of m copies
-costs a few times m comparisons, never all pairs.
+and what is linked becomes one component. Later passes propose more and other
+pairs, but only between components, until a pass links nothing. So a group of m
+copies costs a few times m comparisons, never all pairs.
 
 Words are the text between white space, A to Z lower-cased. A text with fewer
 than five words is one run; one without words, or null, is linked with nothing.
@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS = 10
 ROWS_PER_BAND = 2
-PARTNERS = 3  # comparisons that a document takes part in per pass
+PARTNERS = 3  # comparisons that a document asks for in the first pass
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -125,22 +125,27 @@ def shared_tables(signatures: DataFrame, bands: int = BANDS) -> DataFrame:
 def propose(buckets: DataFrame, labels: DataFrame, tested: DataFrame, turn: int, partners: int = PARTNERS) -> DataFrame:
     """Pairs of documents to compare next: bucket mates whose components differ.
 
-    In each bucket one document speaks for each component, and one of these is
-    compared with the others; `turn` changes who. A document keeps the
-    `partners` pairs that most tables propose.
+    In each bucket one document speaks for each component, and some of these
+    are compared with the others: one in the first pass, then four times as
+    many each pass, while ever fewer components are left. A document keeps the
+    pairs that most tables propose, `partners` in the first pass.
     """
+    more = 4**turn
     named = buckets.join(labels, F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("component", "doc").alias("label"))
     speakers = named.groupBy("key", "label").agg(F.min_by("doc", F.xxhash64("doc", "key", F.lit(turn))).alias("doc"))
+    mixed = speakers.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    speakers = speakers.join(mixed, "key")
     chosen = (
-        speakers.groupBy("key")
-        .agg(F.min_by("doc", F.xxhash64("doc", F.lit(turn), "key")).alias("other"), F.count("*").alias("n"))
-        .where("n > 1")
+        speakers.select("key", "doc", F.explode(F.sequence(F.lit(1), F.lit(more))).alias("seat"))
+        .groupBy("key", "seat")
+        .agg(F.min_by("doc", F.xxhash64("doc", "seat", F.lit(turn), "key")).alias("other"))
         .select("key", "other")
+        .distinct()
     )
     pairs = speakers.join(chosen, "key").where("doc <> other").groupBy("doc", "other").agg(F.count("*").alias("n"))
     pairs = pairs.join(tested.select("doc", "other"), ["doc", "other"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("n"), "other"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= partners).select("doc", "other")
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= partners * more).select("doc", "other")
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
