@@ -219,7 +219,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("length", "_salt").orderBy("doc_id", "piece")) - 1 + F.col("before")
     ranked = salted.join(starts, ["length", "_salt"]).select(*pieces.columns, rank.cast("long").alias("rank"))
     places = plan_sequences(totals, capacity)
-    return ranked.mapInArrow(_look_up(places), pieces.schema.add("sequence_id", "long").add("offset", "long"))
+    return ranked.mapInArrow(_look_up(places), tables.widened(pieces, "sequence_id long, offset long"))
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None, end_id: int = END_ID) -> DataFrame:

@@ -163,7 +163,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHO
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     spans = repeated_spans(rows.select(F.col("_row").alias("row"), "text"), window, anchor)
     joined = rows.join(spans.withColumnRenamed("row", "_row"), "_row", "left").select(*docs.columns, "spans")
-    schema = docs.schema.add("kept", "string").add("n_words", "long").add("n_removed", "long")
+    schema = tables.widened(docs, "kept string, n_words long, n_removed long")
     return tables.map_slices(joined, _keep, schema)
 
 

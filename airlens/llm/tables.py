@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from airlens.sources.tables import read_table
 
@@ -42,6 +43,11 @@ def crc_fold(column: str, folds: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
+def widened(df: DataFrame, more: str) -> StructType:
+    """The schema of `df` with further columns, given as in SQL."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows of about `max_bytes` of text each.
 
@@ -67,3 +73,24 @@ def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatc
                 yield function(part)
 
     return df.mapInArrow(run, schema)
+
+
+def sample_per_class(df: DataFrame, column: str, rows: int, key: str = "doc_id") -> DataFrame:
+    """At most `rows` rows of each class, chosen by a hash of their key; rows without a class are left out.
+
+    Only keys and classes are ranked; the few chosen keys then fetch their rows.
+    """
+    rank = F.row_number().over(Window.partitionBy(column).orderBy(F.xxhash64(key), key))
+    chosen = df.where(F.col(column).isNotNull()).select(key, column).withColumn("_rank", rank).where(F.col("_rank") <= rows)
+    return df.join(broadcast_if_small(chosen.select(key).distinct()), key, "left_semi").where(F.col(column).isNotNull())
+
+
+def train(sample: DataFrame, fit: Callable[[pa.Table], bytes]) -> bytes:
+    """Fit a model on a bounded sample in one task and bring only its parameters to the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        yield pa.record_batch({"model": pa.array([fit(pa.Table.from_batches(rows)) if rows else b""], pa.binary())})
+
+    found = sample.coalesce(1).mapInArrow(run, "model binary").collect()
+    return bytes(found[0]["model"]) if found else b""
