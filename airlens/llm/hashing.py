@@ -19,6 +19,7 @@ _WORD_FACTOR = 0xD1342543DE82EF95
 _GROWN: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 SPACES = b" \t\n\r\x0b\x0c"
+SIGNS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -87,14 +88,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
-def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words are the bytes between ASCII white space; `fold_case` lower-cases A to Z first."""
+def hash_words(texts: pa.Array, fold_case: bool = False, separators: bytes = SPACES) -> Words:
+    """Words are the bytes between ASCII separators; `fold_case` lower-cases A to Z first."""
     data, borders = text_bytes(texts)
     table = np.arange(256, dtype=np.uint8)
     if fold_case:
         table[65:91] += 32
     inside = np.ones(256, dtype=bool)
-    inside[list(SPACES)] = False
+    inside[list(separators)] = False
     word = np.zeros(len(data) + 2, dtype=bool)
     word[1:-1] = inside[data]
     breaks = np.zeros(len(data) + 1, dtype=bool)

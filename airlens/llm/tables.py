@@ -39,8 +39,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 
 
 def crc_fold(column: str, folds: int):
-    """Remainder of the crc32 of an id written as text: a fixed way to deal rows into folds."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+    """Remainder of the crc32 of an id written as text: a fixed way to deal rows into folds; -1 for null."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds, F.lit(-1))
 
 
 def widened(df: DataFrame, more: str) -> StructType:
