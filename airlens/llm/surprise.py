@@ -34,8 +34,8 @@ from airlens.config import materialize
 from airlens.llm import tables
 from airlens.llm.hashing import hash_words, text_bytes
 
-DEPTH = 4
-SHARE = 1 << 16
+DEPTH = 5
+SHARE = 1 << 17
 SMOOTHING = 0.1
 BLOCK_BYTES = 24_000_000  # text whose distinct words are looked up together
 
