@@ -39,7 +39,7 @@ END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
 
 _MARK = b"TID1"
-_SLOTS = 4096
+_SLOTS = 1024
 _TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 _STEP = np.uint64(16)
 
@@ -62,8 +62,8 @@ class _Predictions:
 
     def guess(self) -> tuple[np.ndarray, np.ndarray]:
         """Three guesses per block, and the borders of their shares of 4096."""
-        two = (self.last * np.uint32(2654435761) ^ self.older * np.uint32(2246822519)) >> np.uint32(20)
-        one = self.last * np.uint32(2654435761) >> np.uint32(20)
+        two = (self.last * np.uint32(2654435761) ^ self.older * np.uint32(2246822519)) >> np.uint32(22)
+        one = self.last * np.uint32(2654435761) >> np.uint32(22)
         self.at = (self.row * _SLOTS + two, self.row * _SLOTS + one)
         self.level = [self.row * 4 + self.trust[k][self.at[k]] for k in (0, 1)]
         mixed = self.chances[0][self.level[0]] + self.chances[1][self.level[1]] >> 1
