@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from airlens.llm import tables
 from airlens.llm.hashing import hash_words, text_bytes
 
-SAMPLE = 4_000
+SAMPLE = 2_000
 SAMPLE_CHARS = 20_000
 ROUNDS = 4
 ADDED = 200  # pseudo-labels of each kind that a view gives per round
@@ -68,7 +68,7 @@ def _views(batch: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
     return [text_view(texts), metadata_view(*(batch.column(c).to_pylist() for c in ("source", "lang", "n_chars")))]
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 120) -> np.ndarray:
     """Weights of a logistic model in which both classes count alike."""
     share = np.where(y > 0, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)).astype(np.float32)
     weights, mean, spread = np.zeros(x.shape[1], np.float32), 0.0, 0.0
