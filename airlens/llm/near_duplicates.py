@@ -9,9 +9,10 @@ miss each other in all tables with a chance of about 2 * (1 - s**rows)**bands:
 
 Equal sets are merged first. Then every table proposes comparisons between one
 document and the others in its bucket, comparisons are made on the full sets,
-and what is linked becomes one component. Later passes propose more and other
-pairs, but only between components, until a pass links nothing. So a group of m
-copies costs a few times m comparisons, never all pairs.
+and what is linked becomes one component. Later passes propose other pairs, but
+only between components, until a pass links nothing or `passes` are done. So a
+group of m copies costs a few times m comparisons, never all pairs. In a group
+of thousands, a text that is close to very few of the others can stay alone.
 
 Words are the text between white space, A to Z lower-cased. A text with fewer
 than five words is one run; one without words, or null, is linked with nothing.
@@ -21,8 +22,6 @@ doc_id count as one document, with the links of all of them.
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +37,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS = 10
 ROWS_PER_BAND = 2
-PARTNERS = 3  # comparisons that a document asks for in the first pass
+PARTNERS = 4  # comparisons that a document asks for per pass
+PASSES = 5
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -125,27 +125,25 @@ def shared_tables(signatures: DataFrame, bands: int = BANDS) -> DataFrame:
 def propose(buckets: DataFrame, labels: DataFrame, tested: DataFrame, turn: int, partners: int = PARTNERS) -> DataFrame:
     """Pairs of documents to compare next: bucket mates whose components differ.
 
-    In each bucket one document speaks for each component, and some of these
-    are compared with the others: one in the first pass, then four times as
-    many each pass, while ever fewer components are left. A document keeps the
-    pairs that most tables propose, `partners` in the first pass.
+    In each bucket one document speaks for each component, and one of these is
+    compared with the others. After the first pass, buckets are split by one
+    more band, so that closer documents meet. A document keeps the `partners`
+    pairs that most tables propose.
     """
-    more = 4**turn
-    named = buckets.join(labels, F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("component", "doc").alias("label"))
+    finer = F.xxhash64("key", F.element_at("halves", turn)) if turn else F.col("key")
+    named = buckets.join(labels, F.col("doc") == F.col("node"), "left")
+    named = named.select(finer.alias("key"), "doc", F.coalesce("component", "doc").alias("label"))
     speakers = named.groupBy("key", "label").agg(F.min_by("doc", F.xxhash64("doc", "key", F.lit(turn))).alias("doc"))
-    mixed = speakers.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    speakers = speakers.join(mixed, "key")
     chosen = (
-        speakers.select("key", "doc", F.explode(F.sequence(F.lit(1), F.lit(more))).alias("seat"))
-        .groupBy("key", "seat")
-        .agg(F.min_by("doc", F.xxhash64("doc", "seat", F.lit(turn), "key")).alias("other"))
+        speakers.groupBy("key")
+        .agg(F.min_by("doc", F.xxhash64("doc", F.lit(turn), "key")).alias("other"), F.count("*").alias("n"))
+        .where("n > 1")
         .select("key", "other")
-        .distinct()
     )
     pairs = speakers.join(chosen, "key").where("doc <> other").groupBy("doc", "other").agg(F.count("*").alias("n"))
     pairs = pairs.join(tested.select("doc", "other"), ["doc", "other"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("n"), "other"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= partners * more).select("doc", "other")
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= partners).select("doc", "other")
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -158,7 +156,7 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int = MIN_PERCENT) -> Da
 
 
 def near_duplicate_groups(
-    docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS_PER_BAND
+    docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS_PER_BAND, passes: int = PASSES
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest linked doc_id) and kept."""
     text = docs.select("doc_id", "text")
@@ -167,7 +165,7 @@ def near_duplicate_groups(
     named = signed.where("doc_id is not null and n_shingles > 0")
     copies = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc"), F.min_by("halves", "doc_id").alias("halves"))
     copies = materialize(copies, "distinct-sets")
-    buckets = materialize(shared_tables(copies, bands), "buckets")
+    buckets = materialize(shared_tables(copies, bands).join(copies.select("doc", "halves"), "doc"), "buckets")
 
     members = tables.broadcast_if_small(buckets.select(F.col("doc").alias("doc_id")).distinct())
     own = text.join(members, "doc_id", "left_semi")
@@ -176,7 +174,7 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     tested = spark.createDataFrame([], "doc long, other long, linked boolean")
     labels = spark.createDataFrame([], "node long, component long")
-    for turn in itertools.count():
+    for turn in range(passes):
         found = materialize(compare(propose(buckets, labels, tested, turn), sets, percent), "comparisons")
         tested = tested.unionByName(found)
         if found.where("linked").isEmpty():
