@@ -64,9 +64,6 @@ DEFAULT_EXPECTED_SCOPE_ROWS = 5
 EXTREME_EVENTS_K = 10
 DISTRIBUTION_PERCENTILES = (0.5, 0.95)
 
-# Registries above this many rows are joined with a shuffle instead of a broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def build_session(app_name: str = "airlens", master: str | None = None) -> SparkSession:
     """Create or reuse a session configured for the jobs: UTC clock, AQE on."""
@@ -101,13 +98,12 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    Read from the session. Only when nothing is configured does it fall back
-    to a folder below the session's warehouse directory, which is the
-    cluster's own table storage.
+    Read from the session. When nothing is configured, a relative path is
+    returned, which Hadoop resolves on the cluster's default file system.
     """
     root = _context_checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_airlens_checkpoints"
+        root = "airlens-checkpoints"
     return root.rstrip("/")
 
 

@@ -37,7 +37,7 @@ def exact_sum(c: str | Column) -> Column:
     """Exact decimal sum of the finite values."""
     v = col_of(c)
     finite = ~is_nan(v) & (F.abs(v) != F.lit(POS_INF))
-    return F.try_sum(F.when(finite, v.cast(EXACT_DECIMAL)))
+    return F.try_sum(F.when(finite, v.try_cast(EXACT_DECIMAL)))
 
 
 def exact_mean(c: str | Column, scale: int | None = None) -> Column:
@@ -45,11 +45,15 @@ def exact_mean(c: str | Column, scale: int | None = None) -> Column:
 
     With `scale`, rounded to that many decimals, halves away from zero.
     A NaN makes the mean NaN; otherwise an infinity makes it infinite
-    (both signs together give NaN). Null when there are no values.
+    (both signs together give NaN). Null when there are no values. Values or
+    sums beyond 20 integer digits get the mean of the doubles instead.
     """
     v = col_of(c)
     quotient = exact_sum(v) / F.count(v).cast("decimal(20,0)")
-    finite_mean = (F.round(quotient, scale) if scale is not None else quotient).cast("double")
+    exact = (F.round(quotient, scale) if scale is not None else quotient).cast("double")
+    huge = F.count_if(F.abs(v) >= F.lit(1e20)) > 0
+    finite_mean = F.when(~huge, exact)
+    finite_mean = F.coalesce(finite_mean, F.avg(v))
     return F.coalesce(_special_mean(v), F.when(F.count(v) > 0, finite_mean))
 
 

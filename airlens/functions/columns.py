@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from airlens.config import ALLOWED_POLLUTANTS, POLLUTANT_ALIASES, RECORDS_PREFIX, RECORDS_SUFFIX
 
@@ -45,15 +47,17 @@ def is_blank(c: str | Column) -> Column:
     return stripped.isNull() | (stripped == "")
 
 
+@F.pandas_udf(StringType())
+def _casefold(texts: pd.Series) -> pd.Series:
+    return texts.map(str.casefold, na_action="ignore")
+
+
 def casefold(c: str | Column) -> Column:
-    """Caseless form of text, with full folding ('ß' and 'ẞ' become 'ss').
+    """Caseless form of text by full Unicode folding, for small tables such as the registry.
 
-    Upper-casing with full case mappings turns 'ß' into 'SS' and ligatures
-    into their letters; lower-casing that gives the folded form. The
-    replace step both maps the capital sharp s and keeps the optimizer from
-    collapsing lower(upper(x)) into lower(x), which would skip the mapping.
+    Spark's own upper and lower lose the dotless i and the final sigma.
     """
-    return F.lower(F.replace(F.upper(col_of(c)), F.lit("ẞ"), F.lit("SS")))
+    return _casefold(col_of(c))
 
 
 def integer_id(c: str | Column) -> Column:

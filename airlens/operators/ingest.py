@@ -25,7 +25,7 @@ from airlens.functions.columns import (
     parse_measurement_time,
     strip_ws,
 )
-from airlens.operators.scope import bounded_broadcast, registry_ids
+from airlens.operators.scope import registry_ids
 
 # Station, year and month text of a key under the records prefix.
 _PARTITION_PREFIX = r"^records/csv\.gz/locationid=([^/]+)/year=([^/]+)/month=([^/]+)/"
@@ -89,7 +89,7 @@ def select_backfill_files(
         "month",
     )
     files = archive_station_files(archive)
-    return files.join(bounded_broadcast(parts), ["_loc", "_year", "_month"], "inner").select(
+    return files.join(parts, ["_loc", "_year", "_month"], "inner").select(
         "object_key", "location_id", "year", "month", "size_bytes"
     )
 
@@ -130,7 +130,7 @@ def latest_file_per_location(
     )
     ids = registry_ids(registry).select(F.col("location_id").alias("_loc"))
     return (
-        files.join(bounded_broadcast(ids), "_loc", "left_semi")
+        files.join(ids, "_loc", "left_semi")
         .groupBy(F.col("_loc").alias("location_id"))
         .agg(F.max("object_key").alias("object_key"))
     )

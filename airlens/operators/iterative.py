@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airlens.config import materialize
 from airlens.functions.columns import is_finite
-from airlens.operators.scope import bounded_broadcast
+from airlens.operators.components import connected_components
 
 # Mean Earth radius in kilometres used for great-circle distances.
 EARTH_RADIUS_KM = 6371.0088
@@ -52,11 +52,11 @@ def sigma_clipped_baseline(
             F.avg("v").alias("_m"),
             F.stddev_pop("v").alias("_s"),
         )
-        within = F.abs(F.col("v") - F.col("_m")) <= F.lit(sigmas) * F.col("_s")
-        # One row per group: broadcast after a size check, so the values,
-        # where one station may hold a third of all rows, are not shuffled.
+        # A rounded mean can stand just off equal values: allow for that much.
+        allowed = F.greatest(F.lit(sigmas) * F.col("_s"), F.abs("_m") * 1e-12)
+        within = F.abs(F.col("v") - F.col("_m")) <= allowed
         stats = _reliable(stats)
-        survivors = kept.join(bounded_broadcast(stats), g).where(within).select(*g, "v")
+        survivors = kept.join(stats, g).where(within).select(*g, "v")
         survivors = _reliable(survivors)
         remaining = survivors.groupBy(*g).agg(F.count(F.lit(1)).alias("_after"))
         step = _reliable(
@@ -71,7 +71,7 @@ def sigma_clipped_baseline(
             break
         # The stored survivors, narrowed to groups still changing; the group
         # list is small and broadcast, so nothing is rewritten or shuffled.
-        kept = survivors.join(bounded_broadcast(active), g, "left_semi")
+        kept = survivors.join(active, g, "left_semi")
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)
@@ -94,30 +94,6 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM):
     return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest vertex id of each vertex's component, by min-label propagation.
-
-    `vertices` has `id`; `edges` has `src`, `dst` (read as undirected).
-    Each pass moves every label to the smallest label among neighbours;
-    the loop ends when no label changes.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _reliable(both.distinct())
-    labels = _reliable(vertices.select("id", F.col("id").alias("label")))
-    while True:
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        merged = _reliable(merged)
-        changed = merged.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = merged
-        if changed.isEmpty():
-            return labels
-
-
 def colocated_station_groups(staging: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Group stations within `radius_km` of each other, directly or through a chain.
 
@@ -125,7 +101,7 @@ def colocated_station_groups(staging: DataFrame, radius_km: float = 1.0) -> Data
     enough that any two stations in one cell are within the radius: those
     are linked to their cell's first station without forming pairs. Only
     stations in nearby cells are compared pairwise, and only across cells.
-    Components come from label propagation over these links.
+    A group is a connected component of these links.
     """
     stations = staging.groupBy("location_id").agg(
         F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon")
@@ -170,7 +146,8 @@ def colocated_station_groups(staging: DataFrame, radius_km: float = 1.0) -> Data
         .where(haversine_km(F.col("alat"), F.col("alon"), F.col("lat"), F.col("lon")) <= F.lit(radius_km))
         .select(F.col("a").alias("src"), F.col("id").alias("dst"))
     )
-    labels = connected_components(cells.select("id"), in_cell.unionByName(across))
+    links = in_cell.unionByName(across).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    labels = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
     everyone = stations.select(F.col("location_id").alias("id")).join(labels, "id", "left").select(
         F.col("id").alias("location_id"), F.coalesce("label", "id").alias("group_id")
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from airlens.config import materialize
 from airlens.functions.aggregates import exact_mean
 from airlens.functions.columns import is_finite, utc_hour
-from airlens.operators.scope import bounded_broadcast
 
 DEFAULT_FORECAST_CUTOFF = dt.date(2025, 12, 1)
 # Robust z-score above which a reading is flagged for review.
@@ -115,13 +114,13 @@ def reading_anomaly_scores(
     # to the shared folder once, size-checked and broadcast, so the
     # readings (one station may hold a third of them) are never shuffled
     # to meet it.
-    centre = bounded_broadcast(materialize(centre, "anomaly-centre"))
+    centre = materialize(centre, "anomaly-centre")
     spread = (
         finite.join(centre, g)
         .groupBy(*g)
         .agg(F.percentile_approx(F.abs(F.col("measurement_value") - F.col("expected_value")), 0.5, accuracy).alias("_mad"))
     )
-    pattern = bounded_broadcast(materialize(centre.join(spread, g), "anomaly-pattern"))
+    pattern = materialize(centre.join(spread, g), "anomaly-pattern")
     scale = F.col("_mad") * MAD_TO_SD
     dev = F.abs(F.col("measurement_value") - F.col("expected_value"))
     score = (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.config import BROADCAST_ROW_LIMIT, DEFAULT_EXPECTED_SCOPE_ROWS
+from airlens.config import DEFAULT_EXPECTED_SCOPE_ROWS
 from airlens.functions.columns import casefold, integer_id, is_blank, strip_ws
 
 
@@ -18,41 +18,22 @@ class EmptyScopeError(ValueError):
     """No usable registry row remains."""
 
 
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint a dimension only after checking that it is small.
-
-    The row count is an action on the small side only. Above the limit the
-    planner is left to choose (a shuffle join, or a runtime broadcast by AQE).
-    """
-    return F.broadcast(df) if df.limit(row_limit + 1).count() <= row_limit else df
-
-
-def load_scope(
-    registry: DataFrame, require_rows: bool = True, row_limit: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def load_scope(registry: DataFrame, require_rows: bool = True) -> DataFrame:
     """The transform's scope: trimmed fields, country upper-cased, incomplete rows dropped.
 
     Rows whose id, city or country is blank after removing surrounding
     whitespace (tabs included) are dropped; null counts as blank. Repeated
     rows and repeated ids stay. Raises EmptyScopeError when no row remains
     and `require_rows` is set.
-
-    One bounded count (at most row_limit + 1 rows) both checks for rows and
-    proves the scope small; a small scope carries a broadcast hint, which
-    every join built on it inherits, so readings are never shuffled to
-    meet it. A larger scope is left to the planner.
     """
     scope = registry.select(
         strip_ws("location_id").alias("location_id"),
         strip_ws("city").alias("city"),
         F.upper(strip_ws("country")).alias("country"),
     ).where(~is_blank("location_id") & ~is_blank("city") & ~is_blank("country"))
-    if not require_rows:
-        return scope
-    rows = scope.limit(row_limit + 1).count()
-    if rows == 0:
+    if require_rows and scope.isEmpty():
         raise EmptyScopeError("the station registry has no row with an id, a city and a country")
-    return F.broadcast(scope) if rows <= row_limit else scope
+    return scope
 
 
 def scope_for_join(scope: DataFrame) -> DataFrame:

@@ -67,7 +67,11 @@ def _refresh(
         to_land = chosen.where(~F.col("already_landed")).count()
     record("land_files", True, f"{to_land} files landed", to_land)
 
-    verified = ingest_ops.verify_bronze(registry, tables.snapshot(spark, root), tables.landed(spark, root))
+    # What this run has just saved and landed is what the next steps will read.
+    saved = tables.read_registry_csv(spark, f"{out_dir}/ingest/location_metadata")
+    landed = tables.landed(spark, root).select("object_key")
+    landed = landed.unionByName(spark.read.parquet(f"{out_dir}/ingest/landed_log").select("object_key"))
+    verified = ingest_ops.verify_bronze(registry, saved, landed)
     failed = verified.where(~F.col("passed")).select("check_name").collect()
     if not record("verify_bronze", not failed, failed[0]["check_name"] if failed else "all checks passed", verified.count()):
         return finish()

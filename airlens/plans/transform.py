@@ -107,7 +107,9 @@ def bronze_to_silver_append(
     since: dt.datetime | str = "2026-03-01 00:00:00",
     silver_dir: str | None = None,
 ) -> DataFrame:
-    """Silver rows of files landed after `since`, appended as a new batch partition.
+    """Silver rows of files landed after `since`, stored as a batch partition of their own.
+
+    A rerun replaces its own partition.
 
     Deduplication runs within the new rows only, so readings already
     stored may repeat; earlier partitions are not touched. Returns the
@@ -118,7 +120,7 @@ def bronze_to_silver_append(
     raw = tables.readings(spark, root)
     fresh = raw.join(new_file_keys(tables.landed(spark, root), since), "source_file", "left_semi")
     scope = scope_ops.load_scope(tables.registry(spark, root))
-    stored = build_and_store_silver(spark, fresh, scope, silver_dir, batch_date=batch_date, mode="append")
+    stored = build_and_store_silver(spark, fresh, scope, silver_dir, batch_date=batch_date, mode="dynamic")
     return stored.where(F.col("batch_date") == F.lit(str(batch_date)).cast("date"))
 
 
@@ -175,14 +177,19 @@ def city_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_quality_report(spark: SparkSession, root: str, silver_dir: str | None = None) -> DataFrame:
-    """Quality gate on stored Silver, written as one JSON document and returned."""
+    """Quality gate on stored Silver, written as one JSON document and returned.
+
+    With `silver_dir` the Silver stored there is checked as it is; otherwise
+    Silver is built first.
+    """
     prepare_session(spark)
-    silver_dir = silver_dir or new_output_dir(spark, "silver")
-    bronze_to_silver(spark, root, silver_dir=silver_dir)
+    if silver_dir is None:
+        silver_dir = new_output_dir(spark, "silver")
+        bronze_to_silver(spark, root, silver_dir=silver_dir)
     scope = scope_ops.load_scope(tables.registry(spark, root))
     report = quality.silver_quality_report(sinks.read_silver(spark, silver_dir), scope)
     sinks.write_json_document(report, silver_dir + "_quality_report")
-    return report
+    return spark.read.schema(report.schema).json(silver_dir + "_quality_report")
 
 
 def dq_city_coverage(spark: SparkSession, root: str) -> DataFrame:

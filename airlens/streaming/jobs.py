@@ -129,7 +129,7 @@ def stream_new_file_ingest(
     qualifying = (
         listing.where(is_station_file("object_key"))
         .withColumn("_loc", key_location_text("object_key"))
-        .join(scope_ops.bounded_broadcast(ids), "_loc", "left_semi")
+        .join(ids, "_loc", "left_semi")
         .join(landed, "object_key", "left_anti")
         .dropDuplicates(["object_key"])
         .select("object_key", "size_bytes", "last_modified")

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +24,7 @@ from airlens.functions.aggregates import NAN, NEG_INF, POS_INF, exact_sum
 from airlens.functions.columns import file_day, is_nan, utc_hour_start, utc_midnight
 from airlens.operators import cleanse
 from airlens.schemas import BRONZE_WITH_SOURCE_SCHEMA
+from airlens.sources.sinks import read_if_present
 
 # Key used for cross-batch deduplication: the reading key with a canonical value.
 _DEDUP_KEY = ("city", "location_id", "measurement_datetime", "pollutant", "_value_key")
@@ -119,16 +119,15 @@ def upsert_partitions(
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        try:
-            stored = spark.read.parquet(path)
+        stored = read_if_present(spark, path)
+        merged = batch
+        if stored is not None:
             touched = batch.select(partition_col).distinct()
             kept = (
                 stored.join(touched, stored[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
                 .join(batch.select(*keys), [stored[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
             )
-            merged = kept.unionByName(batch)
-        except AnalysisException:
-            merged = batch
+            merged = kept.unionByName(batch, allowMissingColumns=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
