@@ -9,10 +9,11 @@ miss each other in all tables with a chance of about 2 * (1 - s**rows)**bands:
 
 Equal sets are merged first. Then every table proposes comparisons between one
 document and the others in its bucket, comparisons are made on the full sets,
-and what is linked becomes one component. Later passes propose other pairs, but
-only between components, until a pass links nothing or `passes` are done. So a
-group of m copies costs a few times m comparisons, never all pairs. In a group
-of thousands, a text that is close to very few of the others can stay alone.
+and what is linked becomes one component. Later turns propose other pairs, but
+only between components and always with the largest one of a bucket, until a
+turn links nothing. So a group of m copies costs a few times m comparisons,
+never all pairs. What can be missed is a text close to one or two others of a
+group of thousands, when no bucket draws one of these.
 
 Words are the text between white space, A to Z lower-cased. A text with fewer
 than five words is one run; one without words, or null, is linked with nothing.
@@ -22,6 +23,8 @@ doc_id count as one document, with the links of all of them.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +40,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS = 10
 ROWS_PER_BAND = 2
-PARTNERS = 4  # comparisons that a document asks for per pass
-PASSES = 5
+PARTNERS = 4  # comparisons that a document asks for in the first turn
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -122,28 +124,40 @@ def shared_tables(signatures: DataFrame, bands: int = BANDS) -> DataFrame:
     return keyed.join(full, "key").select("key", "doc")
 
 
+def with_mates(buckets: DataFrame) -> DataFrame:
+    """Add `mates`: how many documents the buckets of a document hold in all."""
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n"))
+    mates = buckets.join(sizes, "key").groupBy("doc").agg(F.sum("n").alias("mates"))
+    return buckets.join(mates, "doc")
+
+
 def propose(buckets: DataFrame, labels: DataFrame, tested: DataFrame, turn: int, partners: int = PARTNERS) -> DataFrame:
     """Pairs of documents to compare next: bucket mates whose components differ.
 
-    In each bucket one document speaks for each component, and one of these is
-    compared with the others. After the first pass, buckets are split by one
-    more band, so that closer documents meet. A document keeps the `partners`
-    pairs that most tables propose.
+    In each bucket one document speaks for each component, and the speaker of
+    the largest component is compared with all others. Speakers are drawn anew
+    for each bucket and turn, those with many bucket mates more often: they
+    stand in the middle of their group, so most of it is close to them. In the
+    first turn, when every document is its own component, a document only asks
+    for the `partners` that share the most buckets with it; later turns ask for
+    all, so what the first one leaves out is still compared.
     """
-    finer = F.xxhash64("key", F.element_at("halves", turn)) if turn else F.col("key")
     named = buckets.join(labels, F.col("doc") == F.col("node"), "left")
-    named = named.select(finer.alias("key"), "doc", F.coalesce("component", "doc").alias("label"))
-    speakers = named.groupBy("key", "label").agg(F.min_by("doc", F.xxhash64("doc", "key", F.lit(turn))).alias("doc"))
+    chance = (F.pmod(F.xxhash64("doc", "key", F.lit(turn)), F.lit(1 << 30)) + 1) / F.lit(float((1 << 30) + 1))
+    named = named.select("key", "doc", F.coalesce("component", "doc").alias("label"), (-F.ln(chance) / F.pow("mates", F.lit(4.0))).alias("draw"))
+    speakers = named.groupBy("key", "label").agg(F.min_by("doc", "draw").alias("doc"), F.min("draw").alias("draw"), F.count("*").alias("size"))
     chosen = (
         speakers.groupBy("key")
-        .agg(F.min_by("doc", F.xxhash64("doc", F.lit(turn), "key")).alias("other"), F.count("*").alias("n"))
+        .agg(F.min_by("doc", F.struct(-F.col("size"), "draw")).alias("other"), F.count("*").alias("n"))
         .where("n > 1")
         .select("key", "other")
     )
     pairs = speakers.join(chosen, "key").where("doc <> other").groupBy("doc", "other").agg(F.count("*").alias("n"))
-    pairs = pairs.join(tested.select("doc", "other"), ["doc", "other"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("n"), "other"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= partners).select("doc", "other")
+    if turn == 0:
+        rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("n"), "other"))
+        pairs = pairs.withColumn("rank", rank).where(F.col("rank") <= partners)
+    pairs = pairs.select(F.least("doc", "other").alias("doc"), F.greatest("doc", "other").alias("other")).distinct()
+    return pairs.join(tested.select("doc", "other"), ["doc", "other"], "left_anti")
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -156,7 +170,7 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int = MIN_PERCENT) -> Da
 
 
 def near_duplicate_groups(
-    docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS_PER_BAND, passes: int = PASSES
+    docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS_PER_BAND
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest linked doc_id) and kept."""
     text = docs.select("doc_id", "text")
@@ -165,7 +179,7 @@ def near_duplicate_groups(
     named = signed.where("doc_id is not null and n_shingles > 0")
     copies = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc"), F.min_by("halves", "doc_id").alias("halves"))
     copies = materialize(copies, "distinct-sets")
-    buckets = materialize(shared_tables(copies, bands).join(copies.select("doc", "halves"), "doc"), "buckets")
+    buckets = materialize(with_mates(shared_tables(copies, bands)), "buckets")
 
     members = tables.broadcast_if_small(buckets.select(F.col("doc").alias("doc_id")).distinct())
     own = text.join(members, "doc_id", "left_semi")
@@ -174,7 +188,7 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     tested = spark.createDataFrame([], "doc long, other long, linked boolean")
     labels = spark.createDataFrame([], "node long, component long")
-    for turn in range(passes):
+    for turn in count():
         found = materialize(compare(propose(buckets, labels, tested, turn), sets, percent), "comparisons")
         tested = tested.unionByName(found)
         if found.where("linked").isEmpty():
