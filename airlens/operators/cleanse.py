@@ -117,6 +117,7 @@ def silver_rows(
     expected_cities: Iterable[str] | None = None,
     aliases: dict[str, str] = POLLUTANT_ALIASES,
     keep: Sequence[str] = (),
+    columns: Sequence[str] = SILVER_COLUMNS,
 ) -> DataFrame:
     """Typed, scoped, normalized and deduplicated Silver readings.
 
@@ -124,6 +125,11 @@ def silver_rows(
     by default every scope city is kept. Columns named in `keep` travel
     along as raw_<name>, taken from the surviving row.
 
+    `columns` narrows the result before the shuffle. It must hold the reading
+    key. Copies are ranked by the columns left, country first, so the key, the
+    country and the day come out as in the full result; other columns may be
+    taken from another copy.
+
     The cheap filters (a value, a supported pollutant) run at the scan. The
     reading-time check is applied after deduplication through a flag
     column: the time is part of the key, so the result is the same, and the
@@ -137,7 +143,7 @@ def silver_rows(
         rows = rows.where(F.col("city").isin(*list(expected_cities)))
     rows = stamp_batch_date(rows, batch_date)
     extra = [f"raw_{c}" for c in keep]
-    flagged = rows.select(*SILVER_COLUMNS, *extra, F.col("measurement_datetime").isNotNull().alias("_timed"))
+    flagged = rows.select(*columns, *extra, F.col("measurement_datetime").isNotNull().alias("_timed"))
     return dedup_readings(flagged).where(F.col("_timed")).drop("_timed")
 
 

@@ -10,7 +10,7 @@ from airlens.config import DEFAULT_AS_OF, prepare_session
 from airlens.operators import analytics, iterative, marts, models, series
 from airlens.operators import scope as scope_ops
 from airlens.plans import transform
-from airlens.plans.reporting import staging
+from airlens.plans.reporting import city_staging, staging
 from airlens.sources import tables
 
 
@@ -21,27 +21,27 @@ def station_daily_means(spark: SparkSession, root: str) -> DataFrame:
 
 def city_monthly_trends(spark: SparkSession, root: str) -> DataFrame:
     """Monthly mean, readings and days with data per city and pollutant."""
-    return analytics.city_monthly_trends(staging(spark, root))
+    return analytics.city_monthly_trends(city_staging(spark, root))
 
 
 def rolling_7day_city_pm25(spark: SparkSession, root: str) -> DataFrame:
     """Trailing seven-day PM2.5 average per city."""
-    return analytics.rolling_7day_city_pm25(staging(spark, root))
+    return analytics.rolling_7day_city_pm25(city_staging(spark, root))
 
 
 def city_daily_change(spark: SparkSession, root: str) -> DataFrame:
     """Day-over-day change of each city's daily pollutant mean."""
-    return analytics.city_daily_change(marts.mart_city_pollution_trends(staging(spark, root)))
+    return analytics.city_daily_change(marts.mart_city_pollution_trends(city_staging(spark, root)))
 
 
 def city_daily_pm25_rank(spark: SparkSession, root: str) -> DataFrame:
     """Cities ranked by daily mean PM2.5, worst first."""
-    return analytics.city_daily_pm25_rank(marts.mart_pm25_city_daily(staging(spark, root)))
+    return analytics.city_daily_pm25_rank(marts.mart_pm25_city_daily(city_staging(spark, root)))
 
 
 def station_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Hours with data per station, pollutant and day."""
-    return analytics.station_completeness(staging(spark, root))
+    return analytics.station_completeness(city_staging(spark, root))
 
 
 def station_freshness(
@@ -82,17 +82,17 @@ def diurnal_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def exceedance_days(spark: SparkSession, root: str, threshold: float = 15.0) -> DataFrame:
     """Days each city's daily PM2.5 mean exceeded a threshold."""
-    return analytics.exceedance_days(staging(spark, root), threshold)
+    return analytics.exceedance_days(city_staging(spark, root), threshold)
 
 
 def city_pollutant_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of hourly PM2.5 and PM10 per city."""
-    return analytics.city_pollutant_correlation(staging(spark, root))
+    return analytics.city_pollutant_correlation(city_staging(spark, root))
 
 
 def year_over_year_city_means(spark: SparkSession, root: str) -> DataFrame:
     """Monthly means against the same month a year earlier."""
-    return analytics.year_over_year_city_means(analytics.city_monthly_trends(staging(spark, root)))
+    return analytics.year_over_year_city_means(analytics.city_monthly_trends(city_staging(spark, root)))
 
 
 def station_coordinate_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +107,7 @@ def approx_distinct_sensors(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_station_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate monthly percentiles per station and pollutant."""
-    return analytics.approx_station_percentiles(staging(spark, root))
+    return analytics.approx_station_percentiles(city_staging(spark, root))
 
 
 def sample_readings_by_city(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -119,7 +119,7 @@ def sample_readings_by_city(spark: SparkSession, root: str, fraction: float = 0.
 
 def sigma_clipped_station_baseline(spark: SparkSession, root: str, sigmas: float = 3.0) -> DataFrame:
     """Robust level per station and pollutant by repeated three-sigma clipping."""
-    return iterative.sigma_clipped_baseline(staging(spark, root), sigmas=sigmas)
+    return iterative.sigma_clipped_baseline(city_staging(spark, root), sigmas=sigmas)
 
 
 def colocated_station_groups(spark: SparkSession, root: str, radius_km: float = 1.0) -> DataFrame:
@@ -129,12 +129,12 @@ def colocated_station_groups(spark: SparkSession, root: str, radius_km: float =
 
 def gap_filled_hourly_series(spark: SparkSession, root: str, max_gap_hours: int = 6) -> DataFrame:
     """Hourly series per station and pollutant with short gaps interpolated."""
-    return series.gap_filled_hourly_series(staging(spark, root), max_gap_hours)
+    return series.gap_filled_hourly_series(city_staging(spark, root), max_gap_hours)
 
 
 def pm25_next_day_forecast(spark: SparkSession, root: str, cutoff: dt.date | str = "2025-12-01") -> DataFrame:
     """Next-day PM2.5 forecast per city from days before each forecast day."""
-    return models.pm25_next_day_forecast(staging(spark, root), cutoff)
+    return models.pm25_next_day_forecast(city_staging(spark, root), cutoff)
 
 
 def reading_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -154,4 +154,4 @@ def station_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean level by day of week per city and pollutant."""
-    return analytics.weekday_profile(staging(spark, root))
+    return analytics.weekday_profile(city_staging(spark, root))

@@ -16,11 +16,25 @@ class QualityGateError(RuntimeError):
     """The Silver report failed; nothing downstream was written."""
 
 
+# What most marts and city analyses need of a reading: its key, country and day.
+CITY_COLUMNS = ("city", "country", "location_id", "measurement_datetime", "measurement_date", "pollutant", "measurement_value")
+
+
 def staging(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows over the fact rows derived from the raw readings (not stored)."""
     return warehouse.staging_readings(fact_rows(spark, root))
 
 
+def city_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows with CITY_COLUMNS only, so the raw scan and the shuffle carry nothing else."""
+    return transform.silver(spark, root, columns=CITY_COLUMNS)
+
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Replace the stored table `name` below `out_dir` (a new folder if not given) and read it back."""
+    return sinks.publish_table(spark, df, name, f"{out_dir or new_output_dir(spark, 'warehouse')}/{name}")
+
+
 def fact_rows(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows derived from Silver built from the raw readings (not stored)."""
     return warehouse.fact_projection(transform.silver(spark, root), drop_incomplete=False)
@@ -67,49 +81,49 @@ def fact_row_count(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.fact_row_count(fact_rows(spark, root))
 
 
-def dim_city(spark: SparkSession, root: str) -> DataFrame:
+def dim_city(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """City dimension: stations and reading-weighted mean coordinates."""
-    return warehouse.dim_city(fact_rows(spark, root))
+    return replace_table(spark, warehouse.dim_city(fact_rows(spark, root)), "dim_city", out_dir)
 
 
-def dim_pollutant(spark: SparkSession, root: str) -> DataFrame:
+def dim_pollutant(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Pollutant dimension: one reported unit per pollutant."""
-    return warehouse.dim_pollutant(fact_rows(spark, root))
+    return replace_table(spark, warehouse.dim_pollutant(fact_rows(spark, root)), "dim_pollutant", out_dir)
 
 
-def mart_city_pollution_trends(spark: SparkSession, root: str) -> DataFrame:
+def mart_city_pollution_trends(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Daily mean, maximum and count per city, country and pollutant."""
-    return marts.mart_city_pollution_trends(staging(spark, root))
+    return replace_table(spark, marts.mart_city_pollution_trends(city_staging(spark, root)), "mart_city_pollution_trends", out_dir)
 
 
-def mart_pm25_city_daily(spark: SparkSession, root: str) -> DataFrame:
+def mart_pm25_city_daily(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Daily PM2.5 mean, maximum and count per city."""
-    return marts.mart_pm25_city_daily(staging(spark, root))
+    return replace_table(spark, marts.mart_pm25_city_daily(city_staging(spark, root)), "mart_pm25_city_daily", out_dir)
 
 
-def mart_city_pollutant_distribution(spark: SparkSession, root: str) -> DataFrame:
+def mart_city_pollutant_distribution(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Mean, approximate median and 95th percentile per city and pollutant."""
-    return marts.mart_city_pollutant_distribution(staging(spark, root))
+    return replace_table(spark, marts.mart_city_pollutant_distribution(city_staging(spark, root)), "mart_city_pollutant_distribution", out_dir)
 
 
 def mart_city_pollutant_distribution_exact(spark: SparkSession, root: str) -> DataFrame:
     """Mean, exact median and 95th percentile per city and pollutant."""
-    return marts.mart_city_pollutant_distribution_exact(staging(spark, root))
+    return marts.mart_city_pollutant_distribution_exact(city_staging(spark, root))
 
 
-def mart_city_comparison_summary(spark: SparkSession, root: str) -> DataFrame:
+def mart_city_comparison_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One comparison row per city."""
-    return marts.mart_city_comparison_summary(staging(spark, root))
+    return replace_table(spark, marts.mart_city_comparison_summary(city_staging(spark, root)), "mart_city_comparison_summary", out_dir)
 
 
-def mart_city_extreme_events(spark: SparkSession, root: str) -> DataFrame:
+def mart_city_extreme_events(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The ten highest readings per city and pollutant."""
-    return marts.mart_city_extreme_events(staging(spark, root))
+    return replace_table(spark, marts.mart_city_extreme_events(staging(spark, root)), "mart_city_extreme_events", out_dir)
 
 
 def assert_supported_metric(spark: SparkSession, root: str) -> DataFrame:
     """Comparison-mart cities with no PM2.5, PM10 or NO2 mean."""
-    return marts.assert_supported_metric(mart_city_comparison_summary(spark, root))
+    return marts.assert_supported_metric(marts.mart_city_comparison_summary(city_staging(spark, root)))
 
 
 # The table tests run after the marts are published: (table, not-null columns).

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airlens.config import SILVER_COLUMNS, new_output_dir, prepare_session
 from airlens.operators import cleanse, quality, scope as scope_ops
-from airlens.sources import sinks, tables
+from airlens.sources import bronze, sinks, tables
 
 
 class NoSilverRowsError(RuntimeError):
@@ -33,6 +33,7 @@ def silver(
     root: str,
     batch_date: dt.date | str | None = None,
     keep: tuple[str, ...] = (),
+    columns: tuple[str, ...] = SILVER_COLUMNS,
 ) -> DataFrame:
     """Silver rows computed from the raw readings, not stored."""
     prepare_session(spark)
@@ -41,6 +42,7 @@ def silver(
         scope_ops.load_scope(tables.registry(spark, root)),
         batch_date=batch_date,
         keep=keep,
+        columns=columns,
     )
 
 
@@ -75,9 +77,12 @@ def bronze_to_silver(
     root: str,
     batch_date: dt.date | str | None = None,
     silver_dir: str | None = None,
+    raw_dir: str | None = None,
 ) -> DataFrame:
     """Transform all raw readings into Silver, replacing the whole stored dataset.
 
+    Raw readings come from the readings table, or from the gzip CSV files
+    below `raw_dir` when given.
     Writes Silver partitioned by batch_date and a run summary document next
     to it, and returns the stored Silver. Deterministic deduplication makes
     a rerun after a failure store the same rows.
@@ -85,8 +90,9 @@ def bronze_to_silver(
     prepare_session(spark)
     silver_dir = silver_dir or new_output_dir(spark, "silver")
     scope = scope_ops.load_scope(tables.registry(spark, root))
+    raw = tables.readings(spark, root) if raw_dir is None else bronze.read_archive_tree(spark, raw_dir)
     return build_and_store_silver(
-        spark, tables.readings(spark, root), scope, silver_dir,
+        spark, raw, scope, silver_dir,
         batch_date=batch_date, mode="overwrite", summary_dir=silver_dir + "_summary",
     )
 
@@ -166,9 +172,14 @@ def silver_merge_new_files(
     return sinks.read_silver(spark, silver_dir).select(*SILVER_COLUMNS)
 
 
-def run_summary(spark: SparkSession, root: str, silver_dataset: str = "silver") -> DataFrame:
-    """Summary of a Silver build: rows, rows per city, pollutants, time range."""
-    return quality.run_summary(silver(spark, root), silver_dataset)
+def run_summary(
+    spark: SparkSession, root: str, silver_dataset: str = "silver", out_dir: str | None = None
+) -> DataFrame:
+    """Summary of a Silver build (rows, rows per city, pollutants, time range), stored as one JSON document."""
+    summary = quality.run_summary(silver(spark, root), silver_dataset)
+    out_dir = out_dir or new_output_dir(spark, "run-summary")
+    sinks.write_json_document(summary, out_dir)
+    return spark.read.schema(summary.schema).json(out_dir)
 
 
 def city_counts(spark: SparkSession, root: str) -> DataFrame:

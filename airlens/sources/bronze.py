@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.schemas import BRONZE_SCHEMA
@@ -31,6 +31,16 @@ def scan_bronze_csv(spark: SparkSession, paths: str | Sequence[str], recursive:
     return reader.csv(roots).withColumn("source_file", F.col("_metadata.file_path"))
 
 
+def read_archive_tree(spark: SparkSession, root: str) -> DataFrame:
+    """All raw files below one root, `source_file` being the path relative to it, as in file listings."""
+    return scan_bronze_csv(spark, root).withColumn("source_file", _relative("source_file", root))
+
+
+def _relative(path: str, root: str) -> Column:
+    """A file's path below the root, as archive keys are written."""
+    return F.substring_index(F.col(path), _without_scheme(root.rstrip("/")) + "/", -1)
+
+
 def _without_scheme(path: str) -> str:
     """A path with any 'scheme:' prefix and leading slashes removed."""
     tail = path.split(":", 1)[1] if ":" in path.split("/", 1)[0] else path
@@ -50,11 +60,8 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
         .load(root)
         .select("path", "length", "modificationTime")
     )
-    # Keys are paths relative to the root, as archive keys are written.
-    prefix = _without_scheme(root.rstrip("/")) + "/"
-    relative = F.substring_index(F.col("path"), prefix, -1)
     return listing.select(
-        relative.alias("object_key"),
+        _relative("path", root).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
     )

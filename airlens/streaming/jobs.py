@@ -75,7 +75,9 @@ def stream_hourly_city_means(
     """Hourly means per city and pollutant over arriving readings, too-late readings left out."""
     stored = _upsert_job(
         spark, root, "stream-hourly", out_dir,
-        lambda raw, scope: rs.hourly_city_updates(rs.streaming_silver_rows(raw, scope), allowed_lateness_hours),
+        lambda raw, scope: rs.hourly_city_updates(
+            rs.streaming_silver_rows(raw, scope, allowed_lateness_hours=allowed_lateness_hours)
+        ),
         rs.finish_hourly, ["city", "country", "pollutant", "window_start"], "window_day",
         max_files_per_trigger,
     )

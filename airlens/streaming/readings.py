@@ -45,14 +45,29 @@ def canonical_value(c: str = "measurement_value"):
     return F.when(is_nan(c), F.lit(NAN)).otherwise(F.col(c) + F.lit(0.0))
 
 
-def streaming_silver_rows(raw: DataFrame, scope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def too_late(allowed_lateness_hours: int):
+    """Whether a reading's time lies more than the allowed lateness before its file's day (00:00 UTC).
+
+    This depends only on the row, so arrival order and batching do not matter.
+    """
+    day = file_day("source_file")
+    limit = utc_midnight(day) - F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
+    return F.coalesce(F.col("measurement_datetime") < limit, F.lit(False))
+
+
+def streaming_silver_rows(
+    raw: DataFrame, scope: DataFrame, keep: Sequence[str] = (), allowed_lateness_hours: int | None = None
+) -> DataFrame:
     """Silver rows of a raw stream, deduplicated across all batches seen so far.
 
     The scope is a static table joined to each micro-batch. The first copy
     of a reading key to arrive is kept; later copies add nothing. The batch
-    date is the processing date.
+    date is the processing date. With `allowed_lateness_hours`, copies that
+    came too late are dropped first, so a timely copy counts whenever it arrives.
     """
     rows = cleanse.keep_usable(cleanse.enrich_with_scope(cleanse.conform_readings(raw, keep=keep), scope))
+    if allowed_lateness_hours is not None:
+        rows = rows.where(~too_late(allowed_lateness_hours))
     rows = rows.withColumn("batch_date", F.current_date()).withColumn("_value_key", canonical_value())
     extra = [f"raw_{c}" for c in keep]
     return rows.dropDuplicates(list(_DEDUP_KEY)).select(*SILVER_COLUMNS, *extra)
@@ -87,6 +102,8 @@ def _exact_state(v: str = "measurement_value") -> list:
     c = F.col(v)
     return [
         exact_sum(v).alias("_sum"),
+        F.avg(c).alias("_double_mean"),
+        F.count_if(F.abs(c) >= F.lit(1e20)).alias("_huge"),
         F.count(c).alias("_count"),
         F.count_if(is_nan(v)).alias("_nan"),
         F.count_if(c == F.lit(POS_INF)).alias("_pos"),
@@ -95,9 +112,10 @@ def _exact_state(v: str = "measurement_value") -> list:
 
 
 def finish_mean(scale: int | None = None):
-    """Mean from the exact state columns, NaN and infinities as in the batch marts."""
+    """Mean from the exact state columns; NaN, infinities and huge values as in the batch marts."""
     q = F.col("_sum") / F.col("_count").cast("decimal(20,0)")
-    finite = (F.round(q, scale) if scale is not None else q).cast("double")
+    exact = (F.round(q, scale) if scale is not None else q).cast("double")
+    finite = F.coalesce(F.when(F.col("_huge") == 0, exact), F.col("_double_mean"))
     return (
         F.when(F.col("_nan") > 0, F.lit(NAN))
         .when((F.col("_pos") > 0) & (F.col("_neg") > 0), F.lit(NAN))
@@ -108,15 +126,25 @@ def finish_mean(scale: int | None = None):
 
 
 def upsert_partitions(
-    batch: DataFrame, path: str, keys: Sequence[str], partition_col: str
+    batch: DataFrame, path: str, keys: Sequence[str], partition_col: str, token: str | None = None
 ) -> None:
     """Replace the stored rows of the batch's keys, rewriting only the touched partitions.
 
     Stored rows of touched partitions whose key is not in the batch are
     kept; partitions the batch does not touch are never read or written.
     Replaying the same batch gives the same table.
+
+    The merged partitions are stored next to the table first, followed by a note
+    with the batch's `token`. Replacing partitions deletes before it renames; if a
+    run stops in between, the replayed batch finds its token and publishes the
+    stored merge instead of reading the damaged table.
     """
     spark = batch.sparkSession
+    staged, note = f"{path}_staged/rows", f"{path}_staged/note"
+    noted = read_if_present(spark, note) if token else None
+    if noted is not None and noted.where(F.col("token") == token).count():
+        publish_partitions(spark.read.parquet(staged), path, partition_col)
+        return
     batch = batch.persist()
     try:
         stored = read_if_present(spark, path)
@@ -128,14 +156,17 @@ def upsert_partitions(
                 .join(batch.select(*keys), [stored[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
             )
             merged = kept.unionByName(batch, allowMissingColumns=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(staged)
     finally:
         batch.unpersist()
+    spark.createDataFrame([(token,)], "token string").coalesce(1).write.mode("overwrite").parquet(note)
+    publish_partitions(spark.read.parquet(staged), path, partition_col)
+
+
+def publish_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions that `rows` belong to and leave the others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).parquet(path)
 
 
 def start_upsert_stream(
@@ -151,7 +182,7 @@ def start_upsert_stream(
     """Run an update-mode aggregation and upsert each batch's changed groups into a table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(finish(batch), table_dir, keys, partition_col)
+        upsert_partitions(finish(batch), table_dir, keys, partition_col, token=f"{checkpoint_dir}#{batch_id}")
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -178,19 +209,10 @@ def finish_pm25_city_daily(batch: DataFrame) -> DataFrame:
     )
 
 
-def hourly_city_updates(silver_stream: DataFrame, allowed_lateness_hours: int = 48) -> DataFrame:
-    """Running hourly means per city and pollutant, leaving out readings that came too late.
-
-    A reading is too late when its time is more than the allowed lateness
-    before 00:00 UTC of the day its file is dated; this depends only on the
-    row, so the result does not depend on arrival order or batching.
-    """
-    day = file_day("source_file")
-    too_late = day.isNotNull() & (
-        F.col("measurement_datetime") < utc_midnight(day) - F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
-    )
+def hourly_city_updates(silver_stream: DataFrame) -> DataFrame:
+    """Running hourly means per city and pollutant over a deduplicated Silver stream."""
     return (
-        silver_stream.where(~too_late)
+        silver_stream
         .groupBy("city", "country", "pollutant", utc_hour_start("measurement_datetime").alias("window_start"))
         .agg(*_exact_state(), F.count(F.lit(1)).alias("readings"))
     )
@@ -254,15 +276,10 @@ def start_final_hourly_stream(
     younger than that wait for later files; use the upsert job for a view
     that is complete at every batch.
     """
-    day = file_day("source_file")
-    silver = streaming_silver_rows(raw, scope)
-    too_late = day.isNotNull() & (
-        F.col("measurement_datetime") < utc_midnight(day) - F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
-    )
+    silver = streaming_silver_rows(raw, scope, allowed_lateness_hours=allowed_lateness_hours)
     delay = f"{int(allowed_lateness_hours) + int(clock_slack_hours)} hours"
     windows = (
-        silver.where(~too_late)
-        .withWatermark("measurement_datetime", delay)
+        silver.withWatermark("measurement_datetime", delay)
         .groupBy("city", "country", "pollutant", F.window("measurement_datetime", "1 hour").alias("w"))
         .agg(*_exact_state(), F.count(F.lit(1)).alias("readings"))
         .select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from airlens.operators import marts
 from airlens.plans import analysis, reporting, transform
 
 
@@ -16,9 +17,9 @@ def _plan(df) -> str:
 def plans(spark, sf001):
     return {
         "silver": _plan(transform.silver(spark, sf001)),
-        "trends": _plan(reporting.mart_city_pollution_trends(spark, sf001)),
-        "extreme": _plan(reporting.mart_city_extreme_events(spark, sf001)),
-        "distribution": _plan(reporting.mart_city_pollutant_distribution(spark, sf001)),
+        "trends": _plan(marts.mart_city_pollution_trends(reporting.city_staging(spark, sf001))),
+        "extreme": _plan(marts.mart_city_extreme_events(reporting.staging(spark, sf001))),
+        "distribution": _plan(marts.mart_city_pollutant_distribution(reporting.city_staging(spark, sf001))),
         "daily_means": _plan(analysis.station_daily_means(spark, sf001)),
     }
 
@@ -56,3 +57,8 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(value)]" in text
     assert "ReadSchema: struct<value:double>" in text
+
+
+def test_daily_mart_reads_only_the_columns_it_needs(spark, sf001):
+    text = _plan(marts.mart_pm25_city_daily(reporting.city_staging(spark, sf001)))
+    assert "ReadSchema: struct<location_id:string,datetime:string,parameter:string,value:double>" in text

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import sys
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from airlens.functions.aggregates import exact_mean
 from airlens.functions.columns import casefold
 from airlens.operators.iterative import sigma_clipped_baseline
-from airlens.plans import refresh, transform
+from airlens.plans import refresh, reporting, transform
+from airlens.schemas import BRONZE_COLUMNS
+from airlens.streaming import jobs, readings
 from airlens.streaming.readings import upsert_partitions
 from conftest import FIVE_CITY_REGISTRY, RAW_DEFAULTS, raw_frame, registry_frame
 
@@ -76,3 +81,62 @@ def test_a_new_column_keeps_stored_rows(spark, tmp_path):
     upsert_partitions(spark.createDataFrame([("d", 1, 10)], "day string, id int, n int"), path, ["id"], "day")
     upsert_partitions(spark.createDataFrame([("d", 2, 20, "x")], "day string, id int, n int, more string"), path, ["id"], "day")
     assert {r.id for r in spark.read.parquet(path).collect()} == {1, 2}
+
+
+def test_a_replay_repairs_a_table_left_half_replaced(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    schema = "day string, id int, n int"
+    upsert_partitions(spark.createDataFrame([("d", 1, 10), ("e", 1, 1)], schema), path, ["id", "day"], "day", "run#0")
+    second = spark.createDataFrame([("d", 2, 20)], schema)
+
+    def stop_half_way(rows, path, partition_col):
+        spark.createDataFrame([("d", 9, 9)], schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(readings, "publish_partitions", stop_half_way)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_partitions(second, path, ["id", "day"], "day", "run#1")
+    upsert_partitions(second, path, ["id", "day"], "day", "run#1")
+    assert {(r.day, r.id, r.n) for r in spark.read.parquet(path).collect()} == {("d", 1, 10), ("d", 2, 20), ("e", 1, 1)}
+
+
+@pytest.mark.parametrize("late_first", [True, False])
+def test_a_timely_copy_counts_whenever_it_arrives(spark, tmp_path, late_first):
+    root = archive(spark, tmp_path, ["159"])
+    reading = {"datetime": "2024-01-01T05:00:00Z", "value": 7.0}
+    late = {**reading, "source_file": RAW_DEFAULTS["source_file"].replace("20240101", "20240109")}
+    for i, row in enumerate([late, reading] if late_first else [reading, late]):
+        raw_frame(spark, [row]).write.parquet(f"{root}/aq_readings-{i}.parquet")
+        jobs.stream_hourly_city_means(spark, root, out_dir=f"{root}/hourly")
+    got = spark.read.parquet(f"{root}/hourly/table").where("window_start = '2024-01-01 05:00:00'").collect()
+    assert [(r.avg_value, r.readings) for r in got] == [(7.0, 1)]
+
+
+def test_running_means_of_huge_values(spark):
+    for values, mean in (([1e25], 1e25), ([9e19] * 3, 9e19), ([0.1, 0.2], 0.15)):
+        state = spark.createDataFrame([(v,) for v in values], "measurement_value double").agg(*readings._exact_state())
+        assert abs(state.select(readings.finish_mean().alias("m")).first().m - mean) <= 1e-12 * mean
+
+
+def test_csv_files_give_the_same_silver_as_the_table(spark, tmp_path):
+    root = archive(spark, tmp_path, ["159", "2451"])
+    for key, rows in spark.read.parquet(f"{root}/aq_readings.parquet").toPandas().groupby("source_file"):
+        file = tmp_path / "tree" / key
+        file.parent.mkdir(parents=True)
+        with gzip.open(file, "wt") as out:
+            rows[[c for c in BRONZE_COLUMNS if c != "source_file"]].to_csv(out, index=False)
+    table = transform.bronze_to_silver(spark, root, batch_date="2026-01-02")
+    files = transform.bronze_to_silver(spark, root, batch_date="2026-01-02", raw_dir=f"{root}/tree")
+    assert table.count() == 30
+    assert sorted(map(str, files.collect())) == sorted(map(str, table.collect()))
+
+
+def test_marts_replace_their_stored_table(spark, tmp_path):
+    root = archive(spark, tmp_path, ["159"])
+    for _ in range(2):
+        reporting.mart_pm25_city_daily(spark, root, out_dir=f"{root}/marts")
+        reporting.dim_city(spark, root, out_dir=f"{root}/marts")
+    daily = spark.read.parquet(f"{root}/marts/mart_pm25_city_daily").collect()
+    assert [(str(r.measurement_date), r.city, r.avg_pm25, r.max_pm25, r.measurement_count) for r in daily] == [("2026-01-01", "London", 8.0, 12.0, 3)]
+    assert spark.read.parquet(f"{root}/marts/dim_city").count() == 1
