@@ -113,14 +113,16 @@ def trimmed_registry(registry: DataFrame) -> DataFrame:
     ).where(~is_blank("location_id"))
 
 
-def land_files(spark: SparkSession, selected: DataFrame, log_dir: str) -> DataFrame:
+def land_files(spark: SparkSession, selected: DataFrame, log_dir: str, overwrite: bool = False) -> DataFrame:
     """Record selected files in the landed-files log, skipping keys already recorded.
 
+    With `overwrite`, recorded keys are landed again and get another record.
+
     The log is appended through Spark's commit protocol, so a rerun after a
     stop records exactly the keys still missing.
     """
     already = sinks.read_if_present(spark, log_dir)
-    todo = selected if already is None else selected.join(already.select("object_key"), "object_key", "left_anti")
+    todo = selected if already is None or overwrite else selected.join(already.select("object_key"), "object_key", "left_anti")
     record = todo.select(
         "object_key", F.col("size_bytes").cast("bigint"), F.current_timestamp().alias("landed_at")
     ).dropDuplicates(["object_key"])
@@ -139,7 +141,8 @@ def ingest_backfill(
 
     Writes the trimmed registry as the new snapshot, lands the files that
     need it, and returns one row per selected key with whether it was
-    already landed before this run.
+    already landed before this run. Two reports stand next to the log: files
+    scanned and to download (`file_counts`) and `stations_without_files`.
     """
     prepare_session(spark)
     out_dir = out_dir or new_output_dir(spark, "ingest-backfill")
@@ -148,7 +151,9 @@ def ingest_backfill(
     sinks.write_csv_snapshot(trimmed_registry(registry), f"{out_dir}/location_metadata")
     candidates = ops.select_backfill_files(registry, tables.archive(spark, root), as_of)
     to_land = ops.select_new_files(candidates, landed, overwrite)
-    land_files(spark, to_land.select("object_key", "size_bytes"), f"{out_dir}/landed_log")
+    land_files(spark, to_land.select("object_key", "size_bytes"), f"{out_dir}/landed_log", overwrite)
+    sinks.write_table(ops.ingest_counts(registry, tables.archive(spark, root), landed, as_of), f"{out_dir}/file_counts")
+    sinks.write_table(ops.missing_locations(registry, candidates), f"{out_dir}/stations_without_files")
     return ops.mark_landed(candidates, landed).select(
         "object_key", "location_id", "year", "month", "already_landed"
     )
@@ -161,7 +166,10 @@ def ingest_daily(
     overwrite: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Daily ingest: per station the newest file of this or last year, and whether it needs landing."""
+    """Daily ingest: per station the newest file of this or last year, and whether it needs landing.
+
+    Stations without such a file are reported in `stations_without_files` next to the log.
+    """
     prepare_session(spark)
     out_dir = out_dir or new_output_dir(spark, "ingest-daily")
     registry = tables.registry(spark, root)
@@ -177,5 +185,7 @@ def ingest_daily(
         spark,
         flagged.where("needs_landing").join(sizes, "object_key", "left").select("object_key", "size_bytes"),
         f"{out_dir}/landed_log",
+        overwrite,
     )
+    sinks.write_table(ops.missing_locations(registry, latest), f"{out_dir}/stations_without_files")
     return flagged

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airlens.functions.aggregates import exact_mean
 from airlens.functions.columns import casefold
 from airlens.operators.iterative import sigma_clipped_baseline
-from airlens.plans import refresh, reporting, transform
+from airlens.plans import ingest, refresh, reporting, transform
 from airlens.schemas import BRONZE_COLUMNS
 from airlens.streaming import jobs, readings
 from airlens.streaming.readings import upsert_partitions
@@ -140,3 +140,16 @@ def test_marts_replace_their_stored_table(spark, tmp_path):
     daily = spark.read.parquet(f"{root}/marts/mart_pm25_city_daily").collect()
     assert [(str(r.measurement_date), r.city, r.avg_pm25, r.max_pm25, r.measurement_count) for r in daily] == [("2026-01-01", "London", 8.0, 12.0, 3)]
     assert spark.read.parquet(f"{root}/marts/dim_city").count() == 1
+
+
+def test_ingest_lands_again_only_when_told_and_reports_gaps(spark, tmp_path):
+    root = archive(spark, tmp_path, ["159", "2451"])
+    out = f"{root}/ingest"
+    landed = []
+    for overwrite in (False, False, True):
+        ingest.ingest_backfill(spark, root, overwrite=overwrite, out_dir=out)
+        landed.append(spark.read.parquet(f"{out}/landed_log").count())
+    assert landed == [1, 1, 3]
+    gaps = spark.read.parquet(f"{out}/stations_without_files").collect()
+    assert {str(r.location_id) for r in gaps} == {"8118", "1451", "3019"}
+    assert spark.read.parquet(f"{out}/file_counts").count() > 0
