@@ -19,10 +19,6 @@ from airlens.operators import scope as scope_ops
 from airlens.sources import sinks, tables
 
 
-class BronzeVerificationError(RuntimeError):
-    """A Bronze check failed; the transform must not run."""
-
-
 def validate_scope(
     spark: SparkSession, root: str, expected_rows: int | None = DEFAULT_EXPECTED_SCOPE_ROWS
 ) -> DataFrame:
@@ -97,13 +93,6 @@ def verify_bronze(spark: SparkSession, root: str) -> DataFrame:
     return ops.verify_bronze(tables.registry(spark, root), tables.snapshot(spark, root), tables.landed(spark, root))
 
 
-def require_verified(checks: DataFrame) -> None:
-    """Fail the run when any returned Bronze check failed."""
-    failed = checks.where(~F.col("passed")).select("check_name").limit(1).collect()
-    if failed:
-        raise BronzeVerificationError(f"Bronze check failed: {failed[0]['check_name']}")
-
-
 def trimmed_registry(registry: DataFrame) -> DataFrame:
     """The registry as the ingest saves it: fields trimmed, blank ids dropped, case kept."""
     return registry.select(

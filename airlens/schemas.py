@@ -26,14 +26,6 @@ BRONZE_WITH_SOURCE_SCHEMA = T.StructType(
 
 BRONZE_COLUMNS = tuple(f.name for f in BRONZE_WITH_SOURCE_SCHEMA.fields)
 
-SCOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("location_id", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("country", T.StringType()),
-    ]
-)
-
 SILVER_SCHEMA = T.StructType(
     [
         T.StructField("city", T.StringType()),
