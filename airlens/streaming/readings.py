@@ -164,8 +164,8 @@ def upsert_partitions(
 
 
 def publish_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the partitions that `rows` belong to and leave the others."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions that `rows` belong to, one file each, and leave the others."""
+    writer = rows.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition_col).parquet(path)
 
 
