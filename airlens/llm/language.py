@@ -7,8 +7,8 @@ probability of each language, so a text may switch languages. A document gets
 the language with the highest mean probability over its words.
 
 The weights are fitted by gradient ascent on at most `SAMPLE` documents of each
-language of up to `SAMPLE_CHARS` characters, whose words all carry the
-document's label. Texts that are null or hold no letter are "und" with score 0.
+language, a long one giving its first `SAMPLE_CHARS` characters, whose words all
+carry the document's label. Texts that are null or hold no letter are "und" with score 0.
 Without any labelled document every text is "und".
 """
 
@@ -18,7 +18,7 @@ import io
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.llm import tables
@@ -160,7 +160,7 @@ def _fit(table: pa.Table) -> bytes:
 
 def fit_chain(labelled: DataFrame, sample: int = SAMPLE) -> bytes:
     """Fit the field on rows with doc_id, text and lang; empty bytes if none has a language."""
-    rows = labelled.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text", "lang")
+    rows = labelled.where(F.col("text").isNotNull()).select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
     return tables.train(tables.sample_per_class(rows, "lang", sample), _fit)
 
 
@@ -185,12 +185,17 @@ def _label(model: bytes):
     return label
 
 
+def has_letter() -> Column:
+    """Whether the text holds a letter of any script; false for null."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_language(docs: DataFrame, model: bytes) -> DataFrame:
     """Add lang_pred and lang_score (mean probability of that language over the words)."""
     if not model:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0)})
     schema = tables.widened(docs, "lang_pred string, lang_score double")
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    letters = has_letter()
     return tables.map_slices(docs, _label(model), schema).withColumns(
         {
             "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN),

@@ -16,7 +16,10 @@ from airlens.llm import decontamination, language, near_duplicates, packing, rep
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no text, or no letter in it."""
-    found = language.predict_language(docs, language.fit_chain(docs))
+    model = language.fit_chain(docs)
+    if not model:  # no labelled text to learn from
+        return docs.where(language.has_letter())
+    found = language.predict_language(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
