@@ -10,10 +10,12 @@ miss each other in all tables with a chance of about 2 * (1 - s**rows)**bands:
 Equal sets are merged first. Then every table proposes comparisons between one
 document and the others in its bucket, comparisons are made on the full sets,
 and what is linked becomes one component. Later turns propose other pairs, but
-only between components and always with the largest one of a bucket, until a
-turn links nothing. So a group of m copies costs a few times m comparisons,
-never all pairs. What can be missed is a text close to one or two others of a
-group of thousands, when no bucket draws one of these.
+only between components and always with the largest one of a bucket, as long
+as at least one comparison in `WORTHWHILE` links. So a group of m copies costs a few times m comparisons,
+never all pairs. Bucket mates that are still in different components then meet
+by their rarest shingles: sets that are similar enough must share one of these,
+so every such pair is compared. Pages that only have a frame in common share
+none and cost nothing, however many they are.
 
 Words are the text between white space, A to Z lower-cased. A text with fewer
 than five words is one run; one without words, or null, is linked with nothing.
@@ -41,6 +43,8 @@ MIN_PERCENT = 75
 BANDS = 10
 ROWS_PER_BAND = 2
 PARTNERS = 4  # comparisons that a document asks for in the first turn
+WORTHWHILE = 10  # comparisons per link up to which another turn is cheaper than looking up rare shingles
+BLOCK_DOCS = 1_000  # documents with one shingle that a join task looks up together
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -169,6 +173,45 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int = MIN_PERCENT) -> Da
     return pairs.join(one, "doc").join(two, "other").select("doc", "other", (both * 100 >= union * percent).alias("linked"))
 
 
+def components(compared: DataFrame) -> DataFrame:
+    """(node, component) of the documents that comparisons have linked."""
+    links = compared.where("linked").select(F.col("doc").alias("a"), F.col("other").alias("b"))
+    return materialize(connected_components(links), "components")
+
+
+def undecided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc, label) of the documents whose buckets still hold several components and more than one pair."""
+    named = buckets.join(labels, F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("component", "doc").alias("label"))
+    mixed = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
+    return named.join(mixed.where("low <> high and n > 2").select("key"), "key").select("doc", "label").distinct()
+
+
+def pairs_by_rare_shingles(sets: DataFrame, named: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """All pairs of different components that can be similar enough.
+
+    Shingles are ordered by how many documents hold them, the rarest first.
+    `rest` counts a document's shingles from one on to its end. The first
+    shingle that two sets share bounds what they have in common by the smaller
+    `rest`, so only shingles with a large `rest` have to be looked up.
+    """
+    held = sets.join(named, "doc").select("doc", "label", F.size("set").cast("long").alias("size"), F.explode("set").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    rest = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("n"), "shingle"))
+    rare = held.join(common, "shingle").withColumn("rest", rest).where(F.col("rest") * 100 >= F.col("size") * percent)
+    rare = materialize(rare.withColumn("blocks", F.ceil(F.col("n") / BLOCK_DOCS)), "rare-shingles")
+    # The shorter set of a pair has to hold the shared shingle even earlier.
+    one = rare.where(F.col("rest") * (100 + percent) >= F.col("size") * (2 * percent))
+    one = one.select("shingle", F.pmod(F.xxhash64("doc"), "blocks").alias("block"), *(F.col(c).alias(f"{c}_1") for c in ("doc", "label", "size", "rest")))
+    two = rare.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    near = (
+        (F.col("label") != F.col("label_1"))
+        & (F.col("size_1") <= F.col("size"))
+        & (F.least("rest", "rest_1") * (100 + percent) >= (F.col("size") + F.col("size_1")) * percent)
+    )
+    met = one.join(two.withColumnsRenamed({"shingle": "shingle_2", "block": "block_2"}), (F.col("shingle") == F.col("shingle_2")) & (F.col("block") == F.col("block_2")) & near)
+    return met.select(F.least("doc", "doc_1").alias("doc"), F.greatest("doc", "doc_1").alias("other")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS_PER_BAND
 ) -> DataFrame:
@@ -191,10 +234,17 @@ def near_duplicate_groups(
     for turn in count():
         found = materialize(compare(propose(buckets, labels, tested, turn), sets, percent), "comparisons")
         tested = tested.unionByName(found)
-        if found.where("linked").isEmpty():
+        made, linked = found.agg(F.count("*"), F.count_if("linked")).first()
+        if linked:
+            labels = components(tested)
+        if turn and linked * WORTHWHILE <= made:
             break
-        links = tested.where("linked").select(F.col("doc").alias("a"), F.col("other").alias("b"))
-        labels = materialize(connected_components(links), "components")
+
+    left = materialize(undecided(buckets, labels), "undecided")
+    pairs = pairs_by_rare_shingles(sets, left, percent).join(tested.select("doc", "other"), ["doc", "other"], "left_anti")
+    found = materialize(compare(pairs, sets, percent), "comparisons")
+    if not found.where("linked").isEmpty():
+        labels = components(tested.unionByName(found))
 
     groups = copies.join(labels, F.col("doc") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("component", "doc").alias("component_id")

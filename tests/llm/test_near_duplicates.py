@@ -47,6 +47,19 @@ def test_equals_comparing_all_pairs(spark, docs_of):
     assert got == by_all_pairs(rows)
 
 
+def test_copies_among_pages_with_a_common_frame(spark, docs_of):
+    """Every page is 0.66 similar to all others; only its own copy is close enough."""
+    rng = random.Random(7)
+    frame = [f"frame{i}" for i in range(80)]
+    rows = []
+    for page in range(300):
+        own = [f"p{rng.random()}" for _ in range(20)]
+        rows.append((2 * page, " ".join(frame + own)))
+        rows.append((2 * page + 1, " ".join(frame + own[:12] + [f"q{rng.random()}" for _ in range(8)])))
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(docs_of(rows)).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_missing_ids_and_empty_table(spark, docs_of):
     rows = near_duplicate_groups(docs_of([(None, "a b c"), (4, "a b c"), (3, "A b c")])).collect()
     assert sorted(map(str, rows)) == sorted(
