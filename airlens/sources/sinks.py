@@ -94,13 +94,12 @@ def write_json_document(df: DataFrame, path: str) -> None:
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
-    """Replace a small CSV table (the registry snapshot) with a header line.
+    """Replace a CSV table (the registry snapshot): a folder of files, each with a header line.
 
     Leading and trailing spaces are written as they are.
     """
     (
-        df.coalesce(1)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

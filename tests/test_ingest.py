@@ -6,6 +6,8 @@ import datetime as dt
 
 from airlens.operators import ingest
 from airlens.operators.scope import reconcile_scope, validate_scope
+from airlens.sources.sinks import write_csv_snapshot
+from airlens.sources.tables import read_registry_csv
 from conftest import FIVE_CITY_REGISTRY, registry_frame
 
 
@@ -145,3 +147,11 @@ def test_registry_csv_needs_its_three_columns(spark):
         fh.write("id,city,country\n1,a,b\n")
     with pytest.raises(RegistryHeaderError):
         read_registry_csv(spark, bad)
+
+
+def test_registry_snapshot_is_written_by_all_tasks(spark, tmp_path):
+    rows = spark.range(0, 30, 1, 3).selectExpr("string(id) AS location_id", "concat(' City ', id) AS city", "'GB' AS country")
+    write_csv_snapshot(rows, str(tmp_path / "registry"))
+    assert len(list((tmp_path / "registry").glob("part-*.csv"))) == 3
+    stored = read_registry_csv(spark, str(tmp_path / "registry")).select("location_id", "city", "country")
+    assert sorted(stored.collect()) == sorted(rows.collect())
