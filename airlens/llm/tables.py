@@ -17,6 +17,9 @@ from airlens.sources.tables import read_table
 # Rows up to which a lookup table is broadcast; larger ones are joined by shuffling.
 BROADCAST_ROWS = 200_000
 
+# Parts of a class that are ranked side by side when a sample is drawn.
+SALTS = 64
+
 # Bytes of text that a Python task turns into arrays at once.
 SLICE_BYTES = 2_000_000
 
@@ -78,10 +81,14 @@ def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatc
 def sample_per_class(df: DataFrame, column: str, rows: int, key: str = "doc_id") -> DataFrame:
     """At most `rows` rows of each class, chosen by a hash of their key; rows without a class are left out.
 
-    Only keys and classes are ranked; the few chosen keys then fetch their rows.
+    Only keys and classes are ranked, first within each of `SALTS` parts of a
+    class, so that no task sorts a whole class; the few chosen keys then fetch
+    their rows.
     """
-    rank = F.row_number().over(Window.partitionBy(column).orderBy(F.xxhash64(key), key))
-    chosen = df.where(F.col(column).isNotNull()).select(key, column).withColumn("_rank", rank).where(F.col("_rank") <= rows)
+    chosen = df.where(F.col(column).isNotNull()).select(key, column).withColumn("_salt", F.pmod(F.hash(key), F.lit(SALTS)))
+    for parts in ([column, "_salt"], [column]):
+        rank = F.row_number().over(Window.partitionBy(*parts).orderBy(F.xxhash64(key), key))
+        chosen = chosen.withColumn("_rank", rank).where(F.col("_rank") <= rows)
     return df.join(broadcast_if_small(chosen.select(key).distinct()), key, "left_semi").where(F.col(column).isNotNull())
 
 
