@@ -2,11 +2,10 @@
 
 SentencePiece writes white space as a marker before the word that follows. If no
 piece of a model goes on past a word into the next marker, every marked word is
-segmented on its own, wherever it stands. So texts are cut into marked words,
-block by block: a block keeps its distinct words and, for each document, their
-places in that list. A table of all distinct words is segmented with the
-library, its ids are joined to the blocks, and each document's ids are read off
-by place.
+segmented on its own, wherever it stands. So each task cuts its texts into marked
+words, keeps a table of the distinct ones with the ids that the library gives
+them, and reads the ids of each text off the table by the places of its words.
+Nothing is shuffled. The table starts anew when it has grown to a fixed size.
 
 A null text is an empty one and has the end id only. Repeated rows are encoded
 like others. Columns other than doc_id and text are not read.
@@ -24,18 +23,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from airlens.config import new_output_dir
 from airlens.llm import tables
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
+# Words in a task's table beyond which it starts anew.
+REMEMBERED = 300_000
 _MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
-_BLOCKS = "block long, docs array<long>, words array<int>, places binary, chunks array<string>"
 
 
 def read_model(name: str = MODEL_FILE, folder: str | None = None) -> bytes:
@@ -62,70 +59,53 @@ def marked_words(text: str) -> list[str]:
     return _MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else []
 
 
-def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
-    for part in (part for batch in batches for part in tables.text_slices(batch)):
-        own = [marked_words(text or "") for text in part.column("text").to_pylist()]
-        place = {chunk: i for i, chunk in enumerate(set().union(*own))}
-        kind = np.uint16 if len(place) <= 1 << 16 else np.uint32
-        places = np.fromiter(map(place.__getitem__, chain.from_iterable(own)), kind, sum(map(len, own)))
-        row = [[number], [part.column("doc_id").to_pylist()], [list(map(len, own))], [places.tobytes()], [list(place)]]
-        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.string())]
-        yield pa.record_batch([pa.array(v, t) for v, t in zip(row, types)], ["block", "docs", "words", "places", "chunks"])
-        number += 1
-
-
-def _segmenter(model: bytes):
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = batch.column("chunk").to_pylist()
-            # The library puts the first marker back, unless nothing follows it.
-            ids = processor(model).encode([chunk[1:].replace(MARK, " ") for chunk in chunks], num_threads=1)
-            if MARK in chunks:
-                ids[chunks.index(MARK)] = processor(model).encode("a ")[len(processor(model).encode("a")) :]
-            yield pa.record_batch([batch.column("chunk"), pa.array(ids, pa.list_(pa.int32()))], ["chunk", "ids"])
-
-    return segment
-
-
-def _joiner(end: int):
-    """Read the ids of each document off its block's list of segmented words."""
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            segmented = block.column("segmented").flatten()
-            at, ids = segmented.field("at").to_numpy(), segmented.field("ids")
-            size = np.r_[ids.value_lengths().to_numpy(), 1].astype(np.int64)
-            first = np.cumsum(size) - size
-            values = np.r_[ids.flatten().to_numpy(), end].astype(np.int32)
-            row = np.empty(len(at), dtype=np.int64)
-            row[at] = np.arange(len(at))
-            kind = np.uint16 if len(at) <= 1 << 16 else np.uint32
-            words = block.column("words").flatten().to_numpy()
-            places = row[np.frombuffer(block.column("places")[0].as_buffer(), kind)]
-            places = np.insert(places, np.cumsum(words), len(at))  # the end id stands behind each document
-            n = size[places]
-            ends = np.r_[0, np.cumsum(n)]
-            found = values[np.repeat(first[places] - ends[:-1], n) + np.arange(ends[-1])]
-            borders = ends[np.r_[0, np.cumsum(words + 1)]].astype(np.int32)
-            yield pa.record_batch([block.column("docs").flatten(), pa.ListArray.from_arrays(borders, found)], ["doc_id", "ids"])
-
-    return join
+class WordTable:
+    """Distinct marked words and their ids, which stand one after the other in one array."""
+
+    def __init__(self, model: bytes):
+        self.library = processor(model)
+        self.clear()
+
+    def clear(self) -> None:
+        end = self.library.eos_id()
+        self.places = {"": 0}  # no marked word is empty: the first entry is the end of a text
+        self.sizes, self.ids = np.ones(1, dtype=np.int64), np.array([end], dtype=np.int32)
+
+    def add(self, words: list[str]) -> None:
+        """Segment words that the table does not hold yet."""
+        # The library puts the first marker back, unless nothing follows it.
+        ids = self.library.encode([word[1:].replace(MARK, " ") for word in words], num_threads=1)
+        if MARK in words:
+            ids[words.index(MARK)] = self.library.encode("a ")[len(self.library.encode("a")) :]
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
+        self.sizes = np.r_[self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))]
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(ids), np.int32)]
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """Ids of whole texts, each with the end id behind."""
+        own = [[*marked_words(text), ""] for text in texts]
+        self.add(list(set().union(*own).difference(self.places)))
+        words = np.fromiter(map(len, own), np.int64, len(own))
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(own)), np.int64, words.sum())
+        size, first = self.sizes[places], (np.cumsum(self.sizes) - self.sizes)[places]
+        ends = np.r_[0, np.cumsum(size)]
+        found = self.ids[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
+        return pa.ListArray.from_arrays(ends[np.r_[0, np.cumsum(words)]].astype(np.int32), found)
 
 
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """doc_id and ids of each document: those of the library for its whole text, then the end id."""
     check_markers(model)
-    spark, path = docs.sparkSession, new_output_dir(docs.sparkSession, "marked-words")
-    docs.select("doc_id", "text").mapInArrow(_to_blocks, _BLOCKS).write.option("compression", "zstd").parquet(path)
-    blocks = spark.read.parquet(path)
-    chunks = blocks.select("block", F.posexplode("chunks").alias("at", "chunk"))
-    segmented = chunks.select("chunk").distinct().mapInArrow(_segmenter(model), "chunk string, ids array<int>")
-    # A block holds a word once, so no word is hot, and a block's list is no longer than its text.
-    lists = chunks.join(segmented, "chunk").groupBy("block").agg(F.collect_list(F.struct("at", "ids")).alias("segmented"))
-    whole = blocks.drop("chunks").join(lists, "block", "left")
-    whole = whole.withColumn("segmented", F.coalesce("segmented", F.array().cast("array<struct<at:int,ids:array<int>>>")))
-    return whole.mapInArrow(_joiner(processor(model).eos_id()), "doc_id long, ids array<int>")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(model)
+        for part in (part for batch in batches for part in tables.text_slices(batch)):
+            ids = table.encode([text or "" for text in part.column("text").to_pylist()])
+            yield pa.record_batch([part.column("doc_id"), ids], ["doc_id", "ids"])
+            if len(table.places) > REMEMBERED:
+                table.clear()
+
+    return docs.select("doc_id", "text").mapInArrow(run, tables.widened(docs.select("doc_id"), "ids array<int>"))
 
 
 def _digester(model: bytes):
