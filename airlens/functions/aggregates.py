@@ -68,3 +68,30 @@ def max_ignoring_nan(c: str | Column) -> Column:
     """Largest value, skipping NaN unless every value is NaN."""
     v = col_of(c)
     return F.coalesce(F.max(F.when(~is_nan(v), v)), F.max(v))
+
+
+def mean_state(c: str | Column) -> Column:
+    """What a group must store so that groups can be merged and exact_mean still be told."""
+    v = col_of(c)
+    nan_rows, pos, neg = F.count_if(is_nan(v)), F.count_if(v == F.lit(POS_INF)), F.count_if(v == F.lit(NEG_INF))
+    total, rows = exact_sum(v), F.count(v)
+    inexact = (F.count_if(F.abs(v) >= F.lit(1e20)) > nan_rows + pos + neg) | (total.isNull() & (rows > nan_rows + pos + neg))
+    return F.struct(
+        total.alias("total"), F.sum(v).alias("rough"), rows.alias("rows"),
+        nan_rows.alias("nan"), pos.alias("pos"), neg.alias("neg"), inexact.alias("inexact"),
+    )
+
+
+def merged_mean(state: str, scale: int | None = None) -> Column:
+    """The mean over groups from their stored states, as exact_mean gives it for all their rows."""
+    part = {name: F.col(f"{state}.{name}") for name in ("total", "rough", "rows", "nan", "pos", "neg", "inexact")}
+    total, rows = F.try_sum(part["total"]), F.sum(part["rows"])
+    quotient = total / rows.cast("decimal(20,0)")
+    exact = (F.round(quotient, scale) if scale is not None else quotient).cast("double")
+    pos, neg = F.sum(part["pos"]) > 0, F.sum(part["neg"]) > 0
+    return (
+        F.when((F.sum(part["nan"]) > 0) | (pos & neg), F.lit(NAN))
+        .when(pos, F.lit(POS_INF))
+        .when(neg, F.lit(NEG_INF))
+        .when(rows > 0, F.coalesce(F.when(~F.bool_or(part["inexact"]), exact), F.sum(part["rough"]) / rows))
+    )

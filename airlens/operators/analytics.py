@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.config import DEFAULT_AS_OF
+from airlens.config import DEFAULT_AS_OF, materialize
 from airlens.functions.aggregates import exact_mean, max_ignoring_nan, nan_min
 from airlens.functions.columns import (
+    SECONDS_PER_HOUR,
     decimal_ratio,
     file_day,
     integer_id,
@@ -228,6 +229,48 @@ def exceedance_days(staging: DataFrame, threshold: float = DEFAULT_PM25_THRESHOL
     return counts.withColumn("exceedance_share", decimal_ratio("exceedance_days", "days_with_data", 4))
 
 
+def pollution_episodes(staging: DataFrame, threshold: float = DEFAULT_PM25_THRESHOLD) -> DataFrame:
+    """Runs of consecutive days on which a city's PM2.5 mean was above a threshold, with length and peak.
+
+    Days of a run keep one distance between their date and their rank, so runs are groups.
+    """
+    bad = city_daily_pm25_means(staging).where(~is_nan("daily_mean") & (F.col("daily_mean") > F.lit(threshold)))
+    rank = F.row_number().over(Window.partitionBy("city", "country").orderBy("measurement_date"))
+    runs = bad.withColumn("run", F.date_sub("measurement_date", rank))
+    # The peak is the highest mean; on ties, the day furthest back.
+    peak = F.max(F.struct("daily_mean", (-F.unix_date("measurement_date")).alias("back")))
+    return runs.groupBy("city", "country", "run").agg(
+        F.min("measurement_date").alias("start_date"), F.max("measurement_date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"), peak.alias("peak"),
+    ).select(
+        "city", "country", "start_date", "end_date", "days", F.col("peak.daily_mean").alias("peak_mean"),
+        F.date_from_unix_date((-F.col("peak.back")).cast("int")).alias("peak_date"),
+    )
+
+
+def station_uptime_by_month(staging: DataFrame) -> DataFrame:
+    """Share of the clock hours of each month in which a station reported anything.
+
+    Counted from its first hour to the newest hour of any station, in months without readings too.
+    """
+    hour = F.floor(F.unix_seconds("measurement_datetime") / SECONDS_PER_HOUR).alias("hour")  # since 1970, as everywhere below
+    day = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int"))
+    months = staging.select("location_id", hour).distinct().groupBy("location_id", month_start(day).alias("month")).agg(
+        F.count(F.lit(1)).alias("reported_hours"), F.min("hour").alias("first"), F.max("hour").alias("last")
+    )
+    months = materialize(months, "reported-hours")
+    newest = months.agg(F.coalesce(F.max("last"), F.lit(0))).first()[0]
+    end = month_start(F.date_from_unix_date(F.lit(newest // 24)))
+    due = months.groupBy("location_id").agg(F.min("first").alias("since"), F.min("month").alias("start"))
+    due = due.withColumn("month", F.explode(F.sequence("start", end, F.expr("interval 1 month"))))
+    stop = F.least(F.lit(newest + 1), F.unix_date(F.add_months("month", 1)) * 24)
+    expected = (stop - F.greatest("since", F.unix_date("month") * 24)).cast("bigint")
+    reported = F.coalesce("reported_hours", F.lit(0)).cast("bigint")
+    return due.join(months.select("location_id", "month", "reported_hours"), ["location_id", "month"], "left").select(
+        "location_id", "month", expected.alias("expected_hours"), reported.alias("reported_hours"), (reported / expected).alias("uptime")
+    )
+
+
 def city_pollutant_correlation(staging: DataFrame, min_pairs: int = 3) -> DataFrame:
     """Pearson correlation of hourly PM2.5 and PM10 means within each city."""
     rows = staging.where(F.col("pollutant").isin("pm25", "pm10") & is_finite("measurement_value"))

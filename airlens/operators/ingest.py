@@ -136,6 +136,29 @@ def latest_file_per_location(
     )
 
 
+def daily_ingest_report(
+    registry: DataFrame, archive: DataFrame, landed: DataFrame, as_of: dt.date | str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """What a daily ingest scans and downloads, per registered station and in total.
+
+    A station's files are those of as_of's year and the year before. It downloads
+    its newest one unless that has landed already, or in any case under overwrite.
+    """
+    d = _as_of_col(as_of)
+    files = archive_station_files(archive).where(F.col("_year").isin(F.year(d).cast("string"), (F.year(d) - 1).cast("string")))
+    scanned = files.groupBy(F.col("_loc").alias("location_id")).agg(F.count_distinct("object_key").alias("files_scanned"), F.max("object_key").alias("object_key"))
+    stations = mark_landed(registry_ids(registry).join(scanned, "location_id", "left"), landed, "_landed").select(
+        F.lit("station").alias("level"),
+        "location_id",
+        F.coalesce("files_scanned", F.lit(0)).cast("bigint").alias("files_scanned"),
+        (F.col("object_key").isNotNull() & (F.lit(overwrite) | ~F.col("_landed"))).cast("bigint").alias("files_downloaded"),
+        F.col("object_key").isNull().cast("bigint").alias("stations_without_files"),
+    )
+    counts = ("files_scanned", "files_downloaded", "stations_without_files")
+    total = stations.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts))
+    return stations.unionByName(total.withColumns({"level": F.lit("total"), "location_id": F.lit(None).cast("string")}))
+
+
 def missing_locations(registry: DataFrame, landed: DataFrame) -> DataFrame:
     """Registered stations with no landed station-day file, judged by key only.
 

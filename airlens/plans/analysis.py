@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.config import DEFAULT_AS_OF, prepare_session
-from airlens.operators import analytics, iterative, marts, models, series
+from airlens.operators import analytics, cleanse, iterative, marts, models, series, units
 from airlens.operators import scope as scope_ops
 from airlens.plans import transform
-from airlens.plans.reporting import city_staging, staging
+from airlens.plans.reporting import CITY_COLUMNS, city_staging, staging
 from airlens.sources import tables
 
 
@@ -155,3 +155,36 @@ def station_inventory(spark: SparkSession, root: str) -> DataFrame:
 def weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean level by day of week per city and pollutant."""
     return analytics.weekday_profile(city_staging(spark, root))
+
+
+def readings_in_micrograms(spark: SparkSession, root: str) -> DataFrame:
+    """Silver readings with their value in µg/m³, from the copy with the best unit."""
+    prepare_session(spark)
+    raw = units.rank_units(tables.readings(spark, root))
+    scope = scope_ops.load_scope(tables.registry(spark, root))
+    return units.in_micrograms(cleanse.silver_rows(raw, scope, columns=(*CITY_COLUMNS, "measurement_unit")))
+
+
+def unit_harmonized_city_means(spark: SparkSession, root: str) -> DataFrame:
+    """Daily city means in µg/m³, whatever unit stations report in."""
+    return units.unit_harmonized_city_means(readings_in_micrograms(spark, root))
+
+
+def city_aqi_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily air-quality index per city and the pollutant that sets it."""
+    return units.city_aqi_daily(readings_in_micrograms(spark, root))
+
+
+def station_city_bias(spark: SparkSession, root: str) -> DataFrame:
+    """How far each station reads from its city's other stations, by month."""
+    return units.station_city_bias(readings_in_micrograms(spark, root))
+
+
+def pollution_episodes(spark: SparkSession, root: str, threshold: float = 15.0) -> DataFrame:
+    """Spells of consecutive days with PM2.5 above a threshold, per city."""
+    return analytics.pollution_episodes(city_staging(spark, root), threshold)
+
+
+def station_uptime_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Share of expected hours that each station reported, by month."""
+    return analytics.station_uptime_by_month(city_staging(spark, root))

@@ -8,16 +8,19 @@ log is a table, a rerun after a stop selects only keys not yet recorded.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.config import DEFAULT_AS_OF, DEFAULT_EXPECTED_SCOPE_ROWS, new_output_dir, prepare_session
+from airlens.config import DEFAULT_AS_OF, DEFAULT_EXPECTED_SCOPE_ROWS, materialize, new_output_dir, prepare_session
 from airlens.functions.columns import is_blank, strip_ws
 from airlens.operators import ingest as ops
 from airlens.operators import scope as scope_ops
 from airlens.sources import sinks, tables
 
+log = logging.getLogger(__name__)
+
 
 def validate_scope(
     spark: SparkSession, root: str, expected_rows: int | None = DEFAULT_EXPECTED_SCOPE_ROWS
@@ -157,7 +160,8 @@ def ingest_daily(
 ) -> DataFrame:
     """Daily ingest: per station the newest file of this or last year, and whether it needs landing.
 
-    Stations without such a file are reported in `stations_without_files` next to the log.
+    Next to the log stand `stations_without_files` and `file_counts`, the files scanned
+    and downloaded per station and in total.
     """
     prepare_session(spark)
     out_dir = out_dir or new_output_dir(spark, "ingest-daily")
@@ -165,6 +169,7 @@ def ingest_daily(
     archive = tables.archive(spark, root)
     landed = tables.landed(spark, root)
     sinks.write_csv_snapshot(trimmed_registry(registry), f"{out_dir}/location_metadata")
+    sinks.write_table(ops.daily_ingest_report(registry, archive, landed, as_of, overwrite), f"{out_dir}/file_counts")
     latest = ops.latest_file_per_location(registry, archive, as_of)
     flagged = ops.mark_landed(latest, landed, "_landed").select(
         "location_id", "object_key", (F.lit(overwrite) | ~F.col("_landed")).alias("needs_landing")
@@ -178,3 +183,16 @@ def ingest_daily(
     )
     sinks.write_table(ops.missing_locations(registry, latest), f"{out_dir}/stations_without_files")
     return flagged
+
+
+def daily_ingest_report(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, overwrite: bool = False
+) -> DataFrame:
+    """Files that a daily ingest scans and downloads, per station and in total; warns of stations without files."""
+    report = materialize(
+        ops.daily_ingest_report(tables.registry(spark, root), tables.archive(spark, root), tables.landed(spark, root), as_of, overwrite),
+        "daily-ingest-report",
+    )
+    for row in report.where("level = 'station' and stations_without_files = 1").select("location_id").toLocalIterator():
+        log.warning("station %s has no archive file of this or last year", row.location_id)
+    return report

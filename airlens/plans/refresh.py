@@ -91,7 +91,7 @@ def _refresh(
     if not record("quality_gate", report["status"] == "pass", ",".join(report["error_codes"]) or "pass", report["row_count"]):
         return finish()
 
-    tests = reporting.build_warehouse(spark, stored, scope, f"{out_dir}/warehouse", enforce_gate=False)
+    tests = reporting.build_warehouse(spark, stored, f"{out_dir}/warehouse")
     record("load_warehouse_and_marts", True, f"{out_dir}/warehouse", None)
     failing = tests.where(~F.col("passed")).count()
     record("test_marts", failing == 0, f"{failing} of {tests.count()} table tests failed", failing)

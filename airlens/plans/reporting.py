@@ -12,10 +12,6 @@ from airlens.plans import transform
 from airlens.sources import sinks, tables
 
 
-class QualityGateError(RuntimeError):
-    """The Silver report failed; nothing downstream was written."""
-
-
 # What most marts and city analyses need of a reading: its key, country and day.
 CITY_COLUMNS = ("city", "country", "location_id", "measurement_datetime", "measurement_date", "pollutant", "measurement_value")
 
@@ -45,6 +41,12 @@ def staging_readings(spark: SparkSession, root: str) -> DataFrame:
     return sinks.publish_view(staging(spark, root), "staging_readings")
 
 
+def passes_gate(spark: SparkSession, stored_silver: DataFrame, scope: DataFrame, report_dir: str) -> bool:
+    """Run the quality report on stored Silver, store it as one document, and tell whether it passed."""
+    sinks.write_json_document(quality.silver_quality_report(stored_silver, scope), report_dir)
+    return spark.read.json(report_dir).first()["status"] == "pass"
+
+
 def load_fact_table(
     spark: SparkSession,
     root: str,
@@ -55,10 +57,10 @@ def load_fact_table(
     """Build Silver, run its quality report, then replace the day-partitioned fact table.
 
     The report always runs first and is stored next to the fact table.
-    With `enforce_gate` a failing report stops the load before anything is
-    replaced (the scheduled runs and silver_to_marts always enforce it);
-    the standalone load reports and proceeds, so the fact table can be
-    inspected on data known to hold NaN readings or unreported cities.
+    With `enforce_gate` a failing report stops the load: nothing is replaced
+    and no row returned. Without it the load reports and proceeds, so the fact
+    table can be inspected on data known to hold NaN readings or unreported
+    cities. The number of rows is stored next to the table after the load.
     Returns the stored fact rows.
     """
     prepare_session(spark)
@@ -67,12 +69,11 @@ def load_fact_table(
     transform.bronze_to_silver(spark, root, silver_dir=silver_dir)
     stored = sinks.read_silver(spark, silver_dir)
     scope = scope_ops.load_scope(tables.registry(spark, root))
-    sinks.write_json_document(quality.silver_quality_report(stored, scope), fact_dir + "_quality_report")
-    status = spark.read.json(fact_dir + "_quality_report").first()["status"]
-    if enforce_gate and status != "pass":
-        raise QualityGateError("Silver failed its quality report; the fact table was not replaced")
+    if not passes_gate(spark, stored, scope, fact_dir + "_quality_report") and enforce_gate:
+        return warehouse.fact_projection(stored).limit(0)
     sinks.write_fact(warehouse.fact_projection(stored), fact_dir)
     fact = spark.read.parquet(fact_dir)
+    sinks.write_json_document(warehouse.fact_row_count(fact), fact_dir + "_row_count")
     return fact.select(*warehouse.SILVER_COLUMNS)
 
 
@@ -138,23 +139,12 @@ NOT_NULL_TESTS: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 
-def build_warehouse(
-    spark: SparkSession,
-    stored_silver: DataFrame,
-    scope: DataFrame,
-    out_dir: str,
-    enforce_gate: bool = True,
-) -> DataFrame | None:
-    """Gate on the Silver report, then replace fact, dimensions and marts and test them.
-
-    Returns the 25 table-test rows, or None when the gate fails under
-    `enforce_gate` (nothing is written then). The fact is written once and
-    every later table reads the stored fact, so Silver is not recomputed.
+def build_warehouse(spark: SparkSession, stored_silver: DataFrame, out_dir: str) -> DataFrame:
+    """Replace fact, dimensions and marts from stored Silver, test them and return the 25 table-test rows.
+
+    The fact is written once and every later table reads the stored fact, so
+    Silver is not recomputed.
     """
-    if enforce_gate:
-        gate = quality.silver_quality_report(stored_silver, scope)
-        if gate.select("status").first()["status"] != "pass":
-            return None
     fact_dir = f"{out_dir}/fact_air_quality"
     sinks.write_fact(warehouse.fact_projection(stored_silver), fact_dir)
     fact = spark.read.parquet(fact_dir)
@@ -182,11 +172,11 @@ def build_warehouse(
 
 
 def silver_to_marts(
-    spark: SparkSession, root: str, enforce_gate: bool = True, out_dir: str | None = None
+    spark: SparkSession, root: str, enforce_gate: bool = False, out_dir: str | None = None
 ) -> DataFrame:
-    """Gate, build fact, dimensions, staging and marts, and return the 25 table tests.
+    """Store the quality report, build fact, dimensions, staging and marts, and return the 25 table tests.
 
-    When the gate is enforced and fails, nothing is written and no row is
+    When the gate is enforced and fails, nothing else is written and no row is
     returned.
     """
     prepare_session(spark)
@@ -195,7 +185,6 @@ def silver_to_marts(
     transform.bronze_to_silver(spark, root, silver_dir=silver_dir)
     stored = sinks.read_silver(spark, silver_dir)
     scope = scope_ops.load_scope(tables.registry(spark, root))
-    tests = build_warehouse(spark, stored, scope, out_dir, enforce_gate=enforce_gate)
-    if tests is None:
+    if not passes_gate(spark, stored, scope, f"{out_dir}/quality_report") and enforce_gate:
         return spark.createDataFrame([], "test_name string, failures bigint, passed boolean")
-    return tests
+    return build_warehouse(spark, stored, out_dir)

@@ -97,6 +97,20 @@ def bronze_to_silver(
     )
 
 
+def csv_archive_to_silver(
+    spark: SparkSession, root: str, batch_date: dt.date | str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Build Silver from archive files as they come: gzip CSV files at their keys.
+
+    The fetched files are stored below `archive` in `out_dir`, then that folder is
+    transformed. Silver and its run summary are replaced as in `bronze_to_silver`.
+    """
+    out_dir = out_dir or new_output_dir(spark, "csv-archive")
+    archive_dir = f"{out_dir}/archive"
+    bronze.store_files(tables.incoming(spark, root), archive_dir)
+    return bronze_to_silver(spark, root, batch_date=batch_date, silver_dir=f"{out_dir}/silver", raw_dir=archive_dir)
+
+
 def new_file_keys(landed: DataFrame, since: dt.datetime | str) -> DataFrame:
     """Distinct keys with some landing after `since`."""
     return (

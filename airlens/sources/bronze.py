@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import gzip
+from collections.abc import Iterator, Sequence
+from pathlib import Path
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ def scan_bronze_csv(spark: SparkSession, paths: str | Sequence[str], recursive:
         spark.read.schema(BRONZE_SCHEMA)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
         .option("pathGlobFilter", "*.csv.gz")
     )
     if recursive:
@@ -65,3 +70,29 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
     )
+
+
+def store_files(files: DataFrame, root: str) -> int:
+    """Write texts (object_key, content) as files at their keys below `root` and return how many.
+
+    Files ending '.gz' are compressed. Every task writes its own files, each under
+    another name first, so that a reader never meets half a file and a repeated
+    task replaces what it wrote. `root` is a URI of a file system that Arrow knows, or
+    the path of a folder that all machines share.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = root.removeprefix("file:")
+        system, base = FileSystem.from_uri(root if "://" in local else Path(local).absolute().as_uri())
+        for batch in batches:
+            for key, content in zip(batch.column("object_key").to_pylist(), batch.column("content").to_pylist()):
+                folder, name = f"{base}/{key}".rsplit("/", 1)
+                system.create_dir(folder, recursive=True)
+                data = (content or "").encode()
+                with system.open_output_stream(f"{folder}/_{name}", compression=None) as out:
+                    out.write(gzip.compress(data, mtime=0) if name.endswith(".gz") else data)
+                system.move(f"{folder}/_{name}", f"{folder}/{name}")
+            yield pa.record_batch({"written": pa.array([batch.num_rows], pa.int64())})
+
+    written = files.select("object_key", "content").mapInArrow(write, "written long")
+    return written.agg(F.coalesce(F.sum("written"), F.lit(0))).first()[0]

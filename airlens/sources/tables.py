@@ -14,6 +14,7 @@ REGISTRY = "station_registry"
 SNAPSHOT = "registry_snapshot"
 ARCHIVE = "archive_objects"
 LANDED = "landed_files"
+INCOMING = "incoming_files"
 
 
 def table_path(root: str, name: str) -> str:
@@ -44,6 +45,10 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LANDED)
 
 
+def incoming(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, INCOMING)
+
+
 class RegistryHeaderError(ValueError):
     """A registry CSV file lacks one of the location_id, city and country columns."""
 

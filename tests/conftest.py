@@ -1,18 +1,13 @@
-"""Shared fixtures: a local Spark session, the table folders and a DuckDB runner."""
+"""Shared fixtures: a local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from airlens.config import build_session
-from airlens.sources import tables
-
-INPUT_TABLES = (tables.READINGS, tables.REGISTRY, tables.SNAPSHOT, tables.ARCHIVE, tables.LANDED)
 
 
 def data_root() -> str:
@@ -45,98 +40,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
-
-
-def run_duckdb(sql: str, root: str):
-    """Run equivalent SQL over the input tables registered as views; return rows as tuples."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables.table_path(root, name)}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return v
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _sort_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, "nan" if math.isnan(v) else f"{round(v, 4):+.4f}"))
-        else:
-            out.append((2, str(v)))
-    return out
-
-
-def _close(a, b) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        a, b = float(a), float(b)
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        if math.isinf(a) or math.isinf(b):
-            return a == b
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
-
-
-def assert_same_rows(spark_rows, sql_rows, columns=None):
-    """Compare two row sets as multisets, floats within a tight tolerance."""
-    left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_sort_key)
-    right = sorted((tuple(_norm(v) for v in r) for r in sql_rows), key=_sort_key)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs sql {len(right)}"
-    for i, (a, b) in enumerate(zip(left, right)):
-        assert len(a) == len(b)
-        for j, (x, y) in enumerate(zip(a, b)):
-            assert _close(x, y), f"row {i} column {columns[j] if columns else j}: spark {a} vs sql {b}"
-
-
-RAW_DEFAULTS = {
-    "location_id": "159",
-    "sensors_id": "1",
-    "location": " London Station ",
-    "datetime": "2024-01-01T00:00:00Z",
-    "lat": 51.5,
-    "lon": -0.1,
-    "parameter": "pm25",
-    "units": " ug/m3 ",
-    "value": 10.0,
-    "source_file": "records/csv.gz/locationid=159/year=2024/month=01/location-159-20240101.csv.gz",
-}
-
-
-def raw_frame(spark, rows):
-    """Raw readings from dicts that override a default London PM2.5 reading."""
-    from airlens.schemas import BRONZE_WITH_SOURCE_SCHEMA
-
-    full = [tuple({**RAW_DEFAULTS, **r}[f.name] for f in BRONZE_WITH_SOURCE_SCHEMA.fields) for r in rows]
-    return spark.createDataFrame(full, BRONZE_WITH_SOURCE_SCHEMA)
-
-
-# A five-station registry, one station per city.
-FIVE_CITY_REGISTRY = [
-    ("159", "London", "GB"),
-    ("2451", "New York", "US"),
-    ("8118", "Delhi", "IN"),
-    ("1451", "Beijing", "CN"),
-    ("3019", "Berlin", "DE"),
-]
-
-
-def registry_frame(spark, rows=FIVE_CITY_REGISTRY):
-    return spark.createDataFrame(rows, "location_id string, city string, country string")

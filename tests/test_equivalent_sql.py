@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from airlens.plans import analysis, ingest, equivalent_sql as ref, reporting, transform
-from conftest import assert_same_rows, run_duckdb
+from samples import assert_same_rows, run_duckdb
 
 CASES = {
     "load_scope": (transform.load_scope, ref.LOAD_SCOPE_SQL),

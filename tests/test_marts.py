@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airlens.operators import marts, warehouse
 from airlens.operators.scope import load_scope
 from airlens.operators.cleanse import silver_rows
-from conftest import raw_frame, registry_frame
+from samples import raw_frame, registry_frame
 
 
 def _staging(spark, rows):
@@ -82,8 +82,8 @@ def test_extreme_events_rank_nan_last_and_infinity_first(spark):
 
 
 def test_dim_city_weights_by_readings(spark):
-    registry = registry_frame(spark, [("159", "London", "GB"), ("160", "London", "GB")])
-    rows = [{"lat": 10.0, "datetime": _at(h)} for h in range(3)] + [{"lat": 20.0, "location_id": "160"}]
+    registry = registry_frame(spark, [("12", "Porto", "PT"), ("13", "Porto", "PT")])
+    rows = [{"lat": 10.0, "datetime": _at(h)} for h in range(3)] + [{"lat": 20.0, "location_id": "13"}]
     silver = silver_rows(raw_frame(spark, rows), load_scope(registry), batch_date="2024-02-01")
     dim = warehouse.dim_city(warehouse.fact_projection(silver)).first()
     assert dim["station_count"] == 2 and dim["avg_latitude"] == 12.5
@@ -91,8 +91,8 @@ def test_dim_city_weights_by_readings(spark):
 
 def test_fact_projection_types_text_columns_and_fills_sensor(spark):
     df = spark.createDataFrame(
-        [("London", "GB", 1, "x", "PM25", 1.0, "u", "2020-01-01T00:00:00+00:00", "2020-01-01", 1.0, 2.0, "f"),
-         ("London", "GB", 1, "x", "pm25", 2.0, "u", "garbage", "2020-01-01", 1.0, 2.0, "f")],
+        [("Porto", "PT", 1, "x", "PM25", 1.0, "u", "2020-01-01T00:00:00+00:00", "2020-01-01", 1.0, 2.0, "f"),
+         ("Porto", "PT", 1, "x", "pm25", 2.0, "u", "garbage", "2020-01-01", 1.0, 2.0, "f")],
         "city string, country string, location_id long, location_name string, pollutant string, "
         "measurement_value double, measurement_unit string, measurement_datetime string, measurement_date string, "
         "latitude double, longitude double, source_file string")

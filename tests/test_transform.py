@@ -15,7 +15,7 @@ from airlens.operators import cleanse, quality
 from airlens.operators.scope import EmptyScopeError, load_scope
 from airlens.plans.transform import NoSilverRowsError, build_and_store_silver
 from airlens.sources import sinks
-from conftest import FIVE_CITY_REGISTRY, raw_frame, registry_frame
+from samples import STATIONS, raw_frame, registry_frame
 
 
 def _silver(spark, rows, registry=None):
@@ -30,8 +30,8 @@ def test_silver_schema_and_column_order(spark):
     assert types["location_id"] == "bigint" and types["measurement_datetime"] == "timestamp"
     assert types["measurement_date"] == "date" and types["batch_date"] == "date"
     row = df.first()
-    assert row["location_name"] == "London Station" and row["measurement_unit"] == "ug/m3"
-    assert row["city"] == "London" and row["country"] == "GB"
+    assert row["location_name"] == "Rua Nova" and row["measurement_unit"] == "ug/m3"
+    assert row["city"] == "Porto" and row["country"] == "PT"
 
 
 def test_pollutants_are_normalized_and_filtered(spark):
@@ -54,11 +54,11 @@ def test_times_are_utc_and_bad_times_drop(spark):
 
 
 def test_ids_join_the_scope(spark):
-    rows = [{"location_id": "0159", "value": 1.0}, {"location_id": "x", "value": 2.0},
-            {"location_id": "777", "value": 3.0}, {"location_id": " 159.0 ", "value": 4.0}]
+    rows = [{"location_id": "0012", "value": 1.0}, {"location_id": "x", "value": 2.0},
+            {"location_id": "777", "value": 3.0}, {"location_id": " 12.0 ", "value": 4.0}]
     out = _silver(spark, rows).collect()
     assert sorted(r["measurement_value"] for r in out) == [1.0, 4.0]
-    assert {r["city"] for r in out} == {"London"}
+    assert {r["city"] for r in out} == {"Porto"}
 
 
 def test_values_keep_sentinels_and_nan(spark):
@@ -85,21 +85,21 @@ def test_nan_values_deduplicate_as_equal(spark):
 
 
 def test_repeated_scope_id_fans_out(spark):
-    registry = [("159", "London", "GB"), ("159", "Londres", "GB")]
-    assert {r["city"] for r in _silver(spark, [{}], registry).collect()} == {"London", "Londres"}
+    registry = [("12", "Porto", "PT"), ("12", "Oporto", "PT")]
+    assert {r["city"] for r in _silver(spark, [{}], registry).collect()} == {"Porto", "Oporto"}
 
 
 def test_load_scope_trims_and_requires_rows(spark):
-    registry = [(" 159 ", "\tLondon ", " gb"), ("2451", " ", "US"), (None, "Paris", "FR")]
+    registry = [(" 12 ", "\tPorto ", " pt"), ("640", " ", "JP"), (None, "Paris", "FR")]
     rows = load_scope(registry_frame(spark, registry)).collect()
-    assert [tuple(r) for r in rows] == [("159", "London", "GB")]
+    assert [tuple(r) for r in rows] == [("12", "Porto", "PT")]
     with pytest.raises(EmptyScopeError):
         load_scope(registry_frame(spark, [("1", "", "XX")]))
 
 
 def test_five_city_registry_loads_five_rows(spark):
     rows = load_scope(registry_frame(spark)).collect()
-    assert len(rows) == 5 and rows[0]["location_id"] == "159" and rows[-1]["city"] == "Berlin"
+    assert len(rows) == 5 and rows[0]["location_id"] == "12" and rows[-1]["city"] == "Tromsø"
 
 
 def test_rejects_and_outcome_counts(spark):
@@ -142,23 +142,15 @@ def test_overwrite_replaces_and_append_adds_partitions(spark):
 
 
 def _clean_silver_fixture(spark, folder):
-    """Five clean readings stored with text time columns and no sensor_id."""
-    rows = [
-        ("London", "GB", 159, "London Station", "pm25", 10.0, 51.5, -0.1),
-        ("New York", "US", 2451, "NYC Station", "pm25", 12.0, 40.7, -74.0),
-        ("Delhi", "IN", 8118, "Delhi Station", "pm10", 30.0, 28.6, 77.2),
-        ("Beijing", "CN", 1451, "Beijing Station", "no2", 15.0, 39.9, 116.4),
-        ("Berlin", "DE", 3019, "Berlin Station", "o3", 9.0, 52.52, 13.405),
-    ]
-    df = spark.createDataFrame(
-        rows, "city string, country string, location_id long, location_name string, pollutant string, "
-              "measurement_value double, latitude double, longitude double",
-    ).select(
-        "*", F.lit("ug/m3").alias("measurement_unit"),
-        F.lit("2020-01-01T00:00:00+00:00").alias("measurement_datetime"),
-        F.lit("2020-01-01").alias("measurement_date"), F.lit("sample.csv.gz").alias("source_file"),
-    )
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_date=2026-03-13")
+    """One flawless reading of each sample station, stored with text time columns and no sensor_id."""
+    stations = registry_frame(spark)
+    stations.select(
+        "city", "country", F.col("location_id").cast("long"), F.concat(F.lit("Site "), "location_id").alias("location_name"),
+        F.when(F.col("city") == "Lyon", "no2").otherwise("pm10").alias("pollutant"),
+        (F.length("city") * 1.5).alias("measurement_value"), F.lit("µg/m³").alias("measurement_unit"),
+        F.lit("2025-06-30T12:00:00+00:00").alias("measurement_datetime"), F.lit("2025-06-30").alias("measurement_date"),
+        F.lit(1.25).alias("latitude"), F.lit(-3.5).alias("longitude"), F.lit("day.csv.gz").alias("source_file"),
+    ).coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_date=2025-07-01")
 
 
 def test_quality_report_passes_clean_silver_with_loose_schema(spark):
@@ -167,7 +159,7 @@ def test_quality_report_passes_clean_silver_with_loose_schema(spark):
     stored = sinks.read_silver(spark, folder)
     report = quality.silver_quality_report(stored, load_scope(registry_frame(spark))).first()
     assert report["status"] == "pass" and report["row_count"] == 5
-    assert report["cities"] == sorted(city for _, city, _ in FIVE_CITY_REGISTRY)
+    assert report["cities"] == sorted(city for _, city, _ in STATIONS)
     out = tempfile.mkdtemp(prefix="report-", dir="/tmp")
     sinks.write_json_document(quality.silver_quality_report(stored, load_scope(registry_frame(spark))), out + "/r")
     assert spark.read.json(out + "/r").first()["status"] == "pass"
@@ -177,8 +169,8 @@ def test_quality_report_fails_on_missing_city_nan_and_duplicates(spark):
     folder = tempfile.mkdtemp(prefix="silver-", dir="/tmp")
     _clean_silver_fixture(spark, folder)
     stored = sinks.read_silver(spark, folder)
-    broken = stored.where(F.col("city") != "Berlin").unionByName(stored.where(F.col("city") == "London")).withColumn(
-        "measurement_value", F.when(F.col("city") == "Delhi", F.lit(float("nan"))).otherwise(F.col("measurement_value"))
+    broken = stored.where(F.col("city") != "Tromsø").unionByName(stored.where(F.col("city") == "Porto")).withColumn(
+        "measurement_value", F.when(F.col("city") == "Quito", F.lit(float("nan"))).otherwise(F.col("measurement_value"))
     )
     report = quality.silver_quality_report(broken, load_scope(registry_frame(spark))).first()
     assert report["status"] == "fail"
@@ -200,7 +192,7 @@ def test_missing_silver_folder_is_an_error(spark):
 def test_run_summary_formats_utc_and_keeps_configured_pollutants(spark):
     silver = _silver(spark, [{"datetime": "2024-01-01T02:00:00+05:30"}, {"datetime": "2024-01-02T00:00:00Z"}])
     out = quality.run_summary(silver, "somewhere").first()
-    assert out["row_count"] == 2 and out["city_counts"] == {"London": 2}
+    assert out["row_count"] == 2 and out["city_counts"] == {"Porto": 2}
     assert out["pollutants"] == ["pm25", "pm10", "no2", "co", "o3"]
     assert out["date_range"]["min"] == "2023-12-31T20:30:00+00:00"
     assert out["date_range"]["max"] == "2024-01-02T00:00:00+00:00"
@@ -210,20 +202,20 @@ def test_raw_csv_archive_is_read_with_lineage(spark):
     from airlens.sources.bronze import scan_bronze_csv
 
     root = tempfile.mkdtemp(prefix="bronze-", dir="/tmp")
-    day = os.path.join(root, "records/csv.gz/locationid=159/year=2024/month=01")
+    day = os.path.join(root, "records/csv.gz/locationid=12/year=2024/month=01")
     os.makedirs(day)
     import gzip
 
     header = "location_id,sensors_id,location,datetime,lat,lon,parameter,units,value\n"
-    with gzip.open(os.path.join(day, "location-159-20240101.csv.gz"), "wt") as fh:
-        fh.write(header + "159,1,Here,2024-01-01T00:00:00Z,bad,1.0,pm25,ug/m3,3.5\n159,1,Short\n")
+    with gzip.open(os.path.join(day, "location-12-20240101.csv.gz"), "wt") as fh:
+        fh.write(header + "12,1,Here,2024-01-01T00:00:00Z,bad,1.0,pm25,ug/m3,3.5\n12,1,Short\n")
     with open(os.path.join(day, "notes.csv"), "w") as fh:
         fh.write(header + "1,1,x,x,1,1,x,x,1\n")
     rows = scan_bronze_csv(spark, root).orderBy("location").collect()
     assert len(rows) == 2
     assert rows[0]["lat"] is None and rows[0]["value"] == 3.5
     assert rows[1]["datetime"] is None and rows[1]["value"] is None
-    assert rows[0]["source_file"].endswith("location-159-20240101.csv.gz")
+    assert rows[0]["source_file"].endswith("location-12-20240101.csv.gz")
     assert "locationid" not in rows[0].asDict()
 
 
@@ -232,19 +224,19 @@ def test_listing_files_gives_keys_relative_to_the_root(spark):
     from airlens.sources.bronze import list_files
 
     root = tempfile.mkdtemp(prefix="bronze-list-", dir="/tmp")
-    day = os.path.join(root, "records/csv.gz/locationid=159/year=2024/month=01")
+    day = os.path.join(root, "records/csv.gz/locationid=12/year=2024/month=01")
     os.makedirs(day)
-    for name, body in (("location-159-20240101.csv.gz", b"abc"), ("notes.json", b"{}")):
+    for name, body in (("location-12-20240101.csv.gz", b"abc"), ("notes.json", b"{}")):
         with open(os.path.join(day, name), "wb") as fh:
             fh.write(body)
     listing = list_files(spark, root)
     keys = sorted(r["object_key"] for r in listing.collect())
-    assert keys == ["records/csv.gz/locationid=159/year=2024/month=01/location-159-20240101.csv.gz",
-                    "records/csv.gz/locationid=159/year=2024/month=01/notes.json"]
+    assert keys == ["records/csv.gz/locationid=12/year=2024/month=01/location-12-20240101.csv.gz",
+                    "records/csv.gz/locationid=12/year=2024/month=01/notes.json"]
     landed = listing.withColumnRenamed("last_modified", "landed_at")
     manifest = file_manifest(listing, landed).collect()
     assert {(r["side"], r["location_id"], r["year"], r["month"]) for r in manifest} == {
-        ("archive", 159, 2024, 1), ("landed", 159, 2024, 1)}
+        ("archive", 12, 2024, 1), ("landed", 12, 2024, 1)}
 
 
 def test_merge_of_new_files_keeps_stored_rows_and_is_repeatable(spark, sf0001):

@@ -17,12 +17,12 @@ from airlens.plans import ingest, refresh, reporting, transform
 from airlens.schemas import BRONZE_COLUMNS
 from airlens.streaming import jobs, readings
 from airlens.streaming.readings import upsert_partitions
-from conftest import FIVE_CITY_REGISTRY, RAW_DEFAULTS, raw_frame, registry_frame
+from samples import STATIONS, file_key, raw_frame, registry_frame
 
 
 def archive(spark, root, stations):
     """Write the tables of an archive with one file for each given station."""
-    keys = {s: RAW_DEFAULTS["source_file"].replace("159", s).replace("2024", "2026") for s in stations}
+    keys = {s: file_key(s, "20260101") for s in stations}
     rows = [
         {"location_id": s, "source_file": k, "parameter": p, "value": float(v), "datetime": f"2026-01-01T{h:02}:00:00Z"}
         for s, k in keys.items()
@@ -32,7 +32,7 @@ def archive(spark, root, stations):
     now = dt.datetime(2026, 1, 2)
     raw_frame(spark, rows).write.parquet(f"{root}/aq_readings.parquet")
     registry_frame(spark).write.parquet(f"{root}/station_registry.parquet")
-    registry_frame(spark, FIVE_CITY_REGISTRY[:2]).write.parquet(f"{root}/registry_snapshot.parquet")
+    registry_frame(spark, STATIONS[:2]).write.parquet(f"{root}/registry_snapshot.parquet")
     listed = [(k, 10, now) for k in keys.values()]
     spark.createDataFrame(listed, "object_key string, size_bytes long, last_modified timestamp").write.parquet(f"{root}/archive_objects.parquet")
     spark.createDataFrame(listed[:1], "object_key string, size_bytes long, landed_at timestamp").write.parquet(f"{root}/landed_files.parquet")
@@ -40,20 +40,20 @@ def archive(spark, root, stations):
 
 
 def test_daily_refresh_goes_through_all_steps(spark, tmp_path):
-    root = archive(spark, tmp_path, [r[0] for r in FIVE_CITY_REGISTRY])
+    root = archive(spark, tmp_path, [r[0] for r in STATIONS])
     log = refresh.daily_refresh(spark, root, out_dir=f"{root}/run").orderBy("step_order").collect()
     assert [(r.step, r.status) for r in log] == [(s, "ok") for s in refresh.STEPS], log
 
 
 def test_refresh_stops_when_a_station_has_no_file(spark, tmp_path):
-    root = archive(spark, tmp_path, [r[0] for r in FIVE_CITY_REGISTRY[:4]])
+    root = archive(spark, tmp_path, [r[0] for r in STATIONS[:4]])
     log = refresh.daily_refresh(spark, root, out_dir=f"{root}/run").orderBy("step_order").collect()
     assert [r.status for r in log] == ["ok", "ok", "failed", *["skipped"] * 4]
     assert log[2].detail == "locations_covered"
 
 
 def test_append_twice_stores_the_batch_once(spark, tmp_path):
-    root = archive(spark, tmp_path, ["159"])
+    root = archive(spark, tmp_path, ["12"])
     once, twice = (transform.bronze_to_silver_append(spark, root, since="2020-01-01 00:00:00", silver_dir=f"{root}/silver").count() for _ in range(2))
     assert once == twice
 
@@ -103,9 +103,9 @@ def test_a_replay_repairs_a_table_left_half_replaced(spark, tmp_path, monkeypatc
 
 @pytest.mark.parametrize("late_first", [True, False])
 def test_a_timely_copy_counts_whenever_it_arrives(spark, tmp_path, late_first):
-    root = archive(spark, tmp_path, ["159"])
+    root = archive(spark, tmp_path, ["12"])
     reading = {"datetime": "2024-01-01T05:00:00Z", "value": 7.0}
-    late = {**reading, "source_file": RAW_DEFAULTS["source_file"].replace("20240101", "20240109")}
+    late = {**reading, "source_file": file_key(12, "20240109")}
     for i, row in enumerate([late, reading] if late_first else [reading, late]):
         raw_frame(spark, [row]).write.parquet(f"{root}/aq_readings-{i}.parquet")
         jobs.stream_hourly_city_means(spark, root, out_dir=f"{root}/hourly")
@@ -120,7 +120,7 @@ def test_running_means_of_huge_values(spark):
 
 
 def test_csv_files_give_the_same_silver_as_the_table(spark, tmp_path):
-    root = archive(spark, tmp_path, ["159", "2451"])
+    root = archive(spark, tmp_path, ["12", "640"])
     for key, rows in spark.read.parquet(f"{root}/aq_readings.parquet").toPandas().groupby("source_file"):
         file = tmp_path / "tree" / key
         file.parent.mkdir(parents=True)
@@ -133,17 +133,17 @@ def test_csv_files_give_the_same_silver_as_the_table(spark, tmp_path):
 
 
 def test_marts_replace_their_stored_table(spark, tmp_path):
-    root = archive(spark, tmp_path, ["159"])
+    root = archive(spark, tmp_path, ["12"])
     for _ in range(2):
         reporting.mart_pm25_city_daily(spark, root, out_dir=f"{root}/marts")
         reporting.dim_city(spark, root, out_dir=f"{root}/marts")
     daily = spark.read.parquet(f"{root}/marts/mart_pm25_city_daily").collect()
-    assert [(str(r.measurement_date), r.city, r.avg_pm25, r.max_pm25, r.measurement_count) for r in daily] == [("2026-01-01", "London", 8.0, 12.0, 3)]
+    assert [(str(r.measurement_date), r.city, r.avg_pm25, r.max_pm25, r.measurement_count) for r in daily] == [("2026-01-01", "Porto", 8.0, 12.0, 3)]
     assert spark.read.parquet(f"{root}/marts/dim_city").count() == 1
 
 
 def test_ingest_lands_again_only_when_told_and_reports_gaps(spark, tmp_path):
-    root = archive(spark, tmp_path, ["159", "2451"])
+    root = archive(spark, tmp_path, ["12", "640"])
     out = f"{root}/ingest"
     landed = []
     for overwrite in (False, False, True):
@@ -151,5 +151,5 @@ def test_ingest_lands_again_only_when_told_and_reports_gaps(spark, tmp_path):
         landed.append(spark.read.parquet(f"{out}/landed_log").count())
     assert landed == [1, 1, 3]
     gaps = spark.read.parquet(f"{out}/stations_without_files").collect()
-    assert {str(r.location_id) for r in gaps} == {"8118", "1451", "3019"}
+    assert {str(r.location_id) for r in gaps} == {"77", "5008", "31"}
     assert spark.read.parquet(f"{out}/file_counts").count() > 0
