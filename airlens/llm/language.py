@@ -25,7 +25,6 @@ from airlens.llm import tables
 from airlens.llm.hashing import Words, hash_words, text_bytes
 
 SAMPLE = 500
-SAMPLE_CHARS = 20_000
 FEATURE_BITS = 17
 EPOCHS = 3
 BLOCK = 64  # words that forward-backward walks through one by one; blocks run side by side
@@ -160,7 +159,7 @@ def _fit(table: pa.Table) -> bytes:
 
 def fit_chain(labelled: DataFrame, sample: int = SAMPLE) -> bytes:
     """Fit the field on rows with doc_id, text and lang; empty bytes if none has a language."""
-    rows = labelled.where(F.col("text").isNotNull()).select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
+    rows = labelled.where(F.col("text").isNotNull()).select("doc_id", "text", "lang")
     return tables.train(tables.sample_per_class(rows, "lang", sample), _fit)
 
 

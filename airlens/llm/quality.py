@@ -26,7 +26,6 @@ from airlens.llm import tables
 from airlens.llm.hashing import hash_words, text_bytes
 
 SAMPLE = 2_000
-SAMPLE_CHARS = 20_000
 ROUNDS = 4
 ADDED = 200  # pseudo-labels of each kind that a view gives per round
 
@@ -107,7 +106,7 @@ def _fit(table: pa.Table) -> bytes:
 
 def fit_quality(pages: DataFrame, sample: int = SAMPLE) -> bytes:
     """Co-train on rows with doc_id, text, source, lang, n_chars and quality (0, 1 or null)."""
-    rows = pages.where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARS).withColumn("_kind", F.coalesce("quality", F.lit(-1)))
+    rows = pages.withColumn("_kind", F.coalesce("quality", F.lit(-1)))
     return tables.train(tables.sample_per_class(rows, "_kind", sample), _fit)
 
 
@@ -132,7 +131,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = tables.documents(spark, root)
     fold = tables.crc_fold("doc_id", 5)
     labels = tables.labels(spark, root).select("doc_id", "quality").where("quality is not null")
-    model = fit_quality(docs.where(fold != 0).join(labels, "doc_id", "left"))
+    pages = docs.where(fold != 0).select("doc_id", "text", "source", "lang", "n_chars")
+    model = tables.train(tables.labelled_sample(pages, labels, "quality", SAMPLE, "left"), _fit)
     scored = score_quality(docs, model)
     return scored.select(
         "doc_id",

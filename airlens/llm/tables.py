@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
+from airlens.config import materialize
 from airlens.sources.tables import read_table
 
 # Rows up to which a lookup table is broadcast; larger ones are joined by shuffling.
 BROADCAST_ROWS = 200_000
 
+# Characters beyond which a text is long: a sample takes others first.
+LONG_TEXT = 20_000
+
 # Parts of a class that are ranked side by side when a sample is drawn.
 SALTS = 64
 
@@ -78,18 +82,44 @@ def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatc
     return df.mapInArrow(run, schema)
 
 
+def chosen_per_class(rows: DataFrame, column: str, most: int, key: str = "doc_id") -> DataFrame:
+    """Keys of at most `most` rows of each class, by a hash of their key; rows without a class are left out.
+
+    `rows` may have `chars`, the lengths of their texts. Then texts beyond `LONG_TEXT`
+    characters are taken only where shorter ones don't suffice, and no more of them
+    than `most` texts of that length would hold, but one at least. Rows are ranked
+    within each of `SALTS` parts of a class first, so that no task sorts a whole class.
+    """
+    rows = rows.where(F.col(column).isNotNull())
+    chars = F.coalesce("chars", F.lit(0)) if "chars" in rows.columns else F.lit(0)
+    chosen = rows.select(key, F.col(column).alias("_class"), chars.cast("long").alias("_chars"), F.pmod(F.hash(key), F.lit(SALTS)).alias("_salt"))
+    for parts in (["_class", "_salt"], ["_class"]):
+        order = Window.partitionBy(*parts).orderBy(F.col("_chars") > LONG_TEXT, F.xxhash64(key), key)
+        chosen = chosen.select("*", F.row_number().over(order).alias("_rank"), F.sum("_chars").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_sum"))
+        fits = (F.col("_sum") <= most * LONG_TEXT) | (F.col("_rank") == 1)
+        chosen = chosen.where((F.col("_rank") <= most) & fits).drop("_rank", "_sum")
+    return chosen.select(key).distinct()
+
+
 def sample_per_class(df: DataFrame, column: str, rows: int, key: str = "doc_id") -> DataFrame:
-    """At most `rows` rows of each class, chosen by a hash of their key; rows without a class are left out.
+    """The rows of `df` that `chosen_per_class` names. Only keys, classes and lengths are ranked."""
+    sized = df.withColumn("chars", F.length("text")) if "text" in df.columns else df
+    names = [c for c in (key, column, "chars") if c in sized.columns]
+    return df.join(F.broadcast(chosen_per_class(sized.select(*names), column, rows, key)), key, "left_semi").where(F.col(column).isNotNull())
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, rows: int, how: str = "inner", per_value: bool = True) -> DataFrame:
+    """Documents with their label `column`, at most `rows` for each of its values or in all.
 
-    Only keys and classes are ranked, first within each of `SALTS` parts of a
-    class, so that no task sorts a whole class; the few chosen keys then fetch
-    their rows.
+    The sample is chosen from ids, labels and lengths; only its texts are then
+    fetched, by broadcasting the chosen ids, so no text of another document moves.
+    With `how="left"` documents without a label are a class too.
     """
-    chosen = df.where(F.col(column).isNotNull()).select(key, column).withColumn("_salt", F.pmod(F.hash(key), F.lit(SALTS)))
-    for parts in ([column, "_salt"], [column]):
-        rank = F.row_number().over(Window.partitionBy(*parts).orderBy(F.xxhash64(key), key))
-        chosen = chosen.withColumn("_rank", rank).where(F.col("_rank") <= rows)
-    return df.join(broadcast_if_small(chosen.select(key).distinct()), key, "left_semi").where(F.col(column).isNotNull())
+    labels = labels.select("doc_id", column).dropDuplicates(["doc_id"])
+    sized = docs.select("doc_id", F.length("text").alias("chars")).join(labels, "doc_id", how)
+    classes = sized.withColumn("_class_of", F.coalesce(F.col(column).cast("string"), F.lit("")) if per_value else F.lit(""))
+    chosen = materialize(chosen_per_class(classes, "_class_of", rows).join(labels, "doc_id", how), "sample")
+    return docs.drop(column).join(F.broadcast(chosen), "doc_id")
 
 
 def train(sample: DataFrame, fit: Callable[[pa.Table], bytes]) -> bytes:
@@ -99,5 +129,6 @@ def train(sample: DataFrame, fit: Callable[[pa.Table], bytes]) -> bytes:
         rows = list(batches)
         yield pa.record_batch({"model": pa.array([fit(pa.Table.from_batches(rows)) if rows else b""], pa.binary())})
 
-    found = sample.coalesce(1).mapInArrow(run, "model binary").collect()
+    ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")  # the same model from the same rows
+    found = ordered.mapInArrow(run, "model binary").collect()
     return bytes(found[0]["model"]) if found else b""
