@@ -130,5 +130,12 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents that share no window with the benchmark, columns unchanged."""
-    return find_passages(docs, items, window).where(F.size("hits") == 0).select(*docs.columns)
+    """The documents that share no window with the benchmark, columns unchanged.
+
+    Hits are counted and stored first: a filter on them would be computed per
+    candidate place, splitting the text each time.
+    """
+    row = F.xxhash64("doc_id", "text")  # rows with one id are told apart by their texts
+    found = find_passages(docs.select(row.alias("doc_id"), "text"), items, window).select("doc_id", F.size("hits").alias("n"))
+    hit = materialize(found, "benchmark-hits").where("n > 0").select(F.col("doc_id").alias("_hit"))
+    return docs.join(hit, row == F.col("_hit"), "left_anti").select(*docs.columns)

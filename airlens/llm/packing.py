@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from airlens.config import materialize
 from airlens.llm import tables
-from airlens.llm.tokens import encoder, read_tokenizer
+from airlens.llm.tokens import encoder, forget_words, read_tokenizer
 
 CAPACITY = 4096
 END_ID = 1
@@ -227,8 +227,9 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | N
 
     `tokenizer` is the text of a tokenizer file.
     """
-    cut = _cut_ids(tokenizer or read_tokenizer(TOKENIZER), capacity, end_id)
-    pieces = tables.map_slices(docs.select("doc_id", "text"), cut, PIECES)
+    definition = tokenizer or read_tokenizer(TOKENIZER)
+    cut = _cut_ids(definition, capacity, end_id)
+    pieces = tables.map_slices(docs.select("doc_id", "text"), cut, PIECES, done=lambda: forget_words(definition))
     return pack(materialize(pieces, "pieces"), capacity)
 
 

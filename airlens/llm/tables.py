@@ -71,13 +71,20 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SL
         first = stop
 
 
-def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType, column: str = "text") -> DataFrame:
-    """Apply an Arrow function to runs of whole rows with a bounded amount of text."""
+def map_slices(
+    df: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str | StructType,
+    column: str = "text",
+    done: Callable[[], None] = lambda: None,
+) -> DataFrame:
+    """Apply an Arrow function to runs of whole rows with a bounded amount of text, and call `done` at a task's end."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, column):
                 yield function(part)
+        done()
 
     return df.mapInArrow(run, schema)
 

@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from airlens.config import new_output_dir
 from airlens.llm import tables
-from airlens.llm.tokens import encoder, read_tokenizer
+from airlens.llm.tokens import encoder, forget_words, read_tokenizer
 
 BLOCK = 4096
 SEGMENT_BYTES = 8_000_000  # text per segment
@@ -213,6 +213,7 @@ def _segments(definition: str, end_id: int):
                     names, parts, size, turn = [], [], 0, turn + 1
         if names:
             yield close(names, parts, turn)
+        forget_words(definition)
 
     def close(names: list, parts: list[bytes], turn: int) -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(parts), dtype="<u4")

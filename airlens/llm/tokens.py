@@ -53,3 +53,8 @@ def encoder(definition: str) -> WordEncoder:
     """The encoder of this worker for a tokenizer, made once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(definition)
+
+
+def forget_words(definition: str) -> None:
+    """Free the words that this worker remembers for a tokenizer; workers live on after a task."""
+    encoder(definition).known = {}
