@@ -272,20 +272,19 @@ def station_uptime_by_month(staging: DataFrame) -> DataFrame:
 
 
 def city_pollutant_correlation(staging: DataFrame, min_pairs: int = 3) -> DataFrame:
-    """Pearson correlation of hourly PM2.5 and PM10 means within each city."""
+    """Pearson correlation of hourly PM2.5 and PM10 means within each city; null if either never changes."""
     rows = staging.where(F.col("pollutant").isin("pm25", "pm10") & is_finite("measurement_value"))
     hourly = rows.groupBy("city", "country", utc_hour_start("measurement_datetime").alias("hour")).agg(
-        F.avg(F.when(F.col("pollutant") == "pm25", F.col("measurement_value"))).alias("x"),
-        F.avg(F.when(F.col("pollutant") == "pm10", F.col("measurement_value"))).alias("y"),
+        exact_mean(F.when(F.col("pollutant") == "pm25", F.col("measurement_value"))).alias("x"),
+        exact_mean(F.when(F.col("pollutant") == "pm10", F.col("measurement_value"))).alias("y"),
     )
     paired = F.col("x").isNotNull() & F.col("y").isNotNull()
     stats = hourly.groupBy("city", "country").agg(
         F.count_if(paired).alias("paired_hours"),
         F.corr(F.when(paired, F.col("x")), F.when(paired, F.col("y"))).alias("_r"),
-        F.var_pop(F.when(paired, F.col("x"))).alias("_vx"),
-        F.var_pop(F.when(paired, F.col("y"))).alias("_vy"),
+        *((F.max(F.when(paired, F.col(c))) > F.min(F.when(paired, F.col(c)))).alias(f"_{c}_varies") for c in ("x", "y")),
     )
-    ok = (F.col("paired_hours") >= min_pairs) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    ok = (F.col("paired_hours") >= min_pairs) & F.col("_x_varies") & F.col("_y_varies")
     return stats.select(
         "city", "country", F.col("paired_hours").cast("bigint"),
         F.when(ok, F.col("_r")).alias("correlation"),

@@ -106,7 +106,7 @@ def colocated_station_groups(staging: DataFrame, radius_km: float = 1.0) -> Data
     stations = staging.groupBy("location_id").agg(
         F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon")
     )
-    positioned = stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    positioned = stations.where(is_finite("lat") & is_finite("lon"))
     # Chord length matching the radius; cells of side chord/sqrt(3) have that diagonal.
     chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
     side = chord / math.sqrt(3) * (1 - 1e-9)

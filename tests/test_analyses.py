@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -75,10 +76,12 @@ def test_colocated_groups_match_pairwise_check(spark):
     step = 0.8 / 111.195
     pts = {1: base, 2: (base[0] + step, base[1]), 3: (base[0] + 2 * step, base[1]),
            4: (10.0, 10.0), 5: (10.0 + 1.2 / 111.195, 10.0), 6: None, 7: (10.0, 10.0)}
+    nowhere = [(k, "pm25", 1.0, float("nan"), 10.0) for k in (8, 9)]
     rows = [(k, "pm25", 1.0, v[0] if v else None, v[1] if v else None) for k, v in pts.items()]
     df = spark.createDataFrame(rows, "location_id long, pollutant string, measurement_value double, latitude double, longitude double")
+    df = df.unionByName(spark.createDataFrame(nowhere, df.schema))
     got = {r["location_id"]: (r["group_id"], r["group_size"]) for r in iterative.colocated_station_groups(df).collect()}
-    assert got == _brute_groups(pts, 1.0)
+    assert got == _brute_groups(pts, 1.0) | {8: (8, 1), 9: (9, 1)}
     assert got[3] == (1, 3) and got[5] == (5, 1) and got[7] == (4, 2) and got[6] == (6, 1)
 
 
@@ -178,3 +181,9 @@ def test_station_clusters_assign_each_profiled_station(spark, sf001):
     out = analysis.station_profile_clusters(spark, sf001, k=3).collect()
     assert out and all(0 <= r["cluster"] < 3 for r in out)
     assert len({r["location_id"] for r in out}) == len(out)
+
+
+def test_correlation_of_a_constant_is_null(spark):
+    rows = [("A", "X", p, v, dt.datetime(2024, 1, 1, h, m)) for h in range(5) for m in range(h + 1) for p, v in (("pm25", 0.1), ("pm10", h + 0.3))]
+    df = spark.createDataFrame(rows, "city string, country string, pollutant string, measurement_value double, measurement_datetime timestamp")
+    assert [tuple(r) for r in analytics.city_pollutant_correlation(df).collect()] == [("A", "X", 5, None)]
