@@ -281,13 +281,14 @@ def city_pollutant_correlation(staging: DataFrame, min_pairs: int = 3) -> DataFr
     paired = F.col("x").isNotNull() & F.col("y").isNotNull()
     stats = hourly.groupBy("city", "country").agg(
         F.count_if(paired).alias("paired_hours"),
-        F.corr(F.when(paired, F.col("x")), F.when(paired, F.col("y"))).alias("_r"),
+        F.covar_pop(F.when(paired, F.col("x")), F.when(paired, F.col("y"))).alias("_together"),
+        (F.stddev_pop(F.when(paired, F.col("x"))) * F.stddev_pop(F.when(paired, F.col("y")))).alias("_apart"),
         *((F.max(F.when(paired, F.col(c))) > F.min(F.when(paired, F.col(c)))).alias(f"_{c}_varies") for c in ("x", "y")),
     )
     ok = (F.col("paired_hours") >= min_pairs) & F.col("_x_varies") & F.col("_y_varies")
     return stats.select(
         "city", "country", F.col("paired_hours").cast("bigint"),
-        F.when(ok, F.col("_r")).alias("correlation"),
+        F.when(ok, F.try_divide("_together", "_apart")).alias("correlation"),
     )
 
 
