@@ -153,3 +153,15 @@ def test_ingest_lands_again_only_when_told_and_reports_gaps(spark, tmp_path):
     gaps = spark.read.parquet(f"{out}/stations_without_files").collect()
     assert {str(r.location_id) for r in gaps} == {"77", "5008", "31"}
     assert spark.read.parquet(f"{out}/file_counts").count() > 0
+
+
+def test_only_an_enforced_gate_stops_the_load(spark, tmp_path):
+    root = archive(spark, tmp_path, ["12"])  # four registered cities have no readings
+    assert reporting.load_fact_table(spark, root, f"{root}/silver", f"{root}/fact", enforce_gate=True).count() == 0
+    assert reporting.silver_to_marts(spark, root, enforce_gate=True, out_dir=f"{root}/gated").count() == 0
+    assert not (tmp_path / "fact").exists() and not (tmp_path / "gated" / "fact_air_quality").exists()
+    assert spark.read.json(f"{root}/gated/quality_report").first().status == "fail"
+    assert reporting.load_fact_table(spark, root, f"{root}/silver", f"{root}/fact").count() == 15
+    assert spark.read.json(f"{root}/fact_row_count").first().row_count == 15
+    tests = reporting.silver_to_marts(spark, root, out_dir=f"{root}/free").collect()
+    assert len(tests) == 25 and all(t.passed for t in tests)
