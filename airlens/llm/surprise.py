@@ -5,19 +5,22 @@ before it in the byte and of up to `DEPTH` bytes before that. Every node of this
 tree keeps a Krichevsky-Trofimov estimate from how often 0 and 1 followed, and
 context-tree weighting mixes the estimates of all depths: half the weight of a
 node goes to its own estimate, half to its children, shifted by how well each
-explained the corpus.
+explained the corpus. After learning the mixture is fixed; a context that the
+corpus lacks is predicted like its longest ending that the corpus has.
 
-The counts are those of all sequences of DEPTH + 1 bytes in the whole training
-part, added up by Spark. A context gets a node of its own if it holds at least
-one in `SHARE` of these bytes, so there are at most SHARE nodes of each depth
-however large the corpus is; the rarer contexts below a node share one. After
-that the mixture of every node is fixed, and scoring reads one table.
+The tree has a node for every context of the training part, however rare, so it
+grows with the corpus and stays in Spark tables. Texts are read in blocks, and
+each block lists its distinct sequences of DEPTH + 1 bytes. Their counts are
+dealt out by the last two bytes of context, so each task weighs whole subtrees.
+Only the nodes of the first two depths, at most 65,280, meet on the driver. Each
+block then joins the scores of its own sequences and adds them up.
 
 A to Z is lower-cased. A text begins and ends at a zero byte, so the empty or
 null text has a score too: the probability of ending at once. Next to the score
 stands a base: a word-frequency model with additive smoothing, whose vocabulary
-grows with the corpus and is never gathered in one place. Without training
-texts all counts are 0 and every byte has the same probability.
+is joined in the same way. Without training texts all counts are 0 and every
+byte has the same probability. Repeated rows are learned from and scored each
+for itself; other columns of the documents are not read.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +39,13 @@ from airlens.llm import tables
 from airlens.llm.hashing import hash_words, text_bytes
 
 DEPTH = 5
-SHARE = 1 << 17
 SMOOTHING = 0.1
-BLOCK_BYTES = 24_000_000  # text whose distinct words are looked up together
+BLOCK_BYTES = 24_000_000  # text whose distinct words and sequences are looked up together
+WEIGHED_ROWS = 500_000  # sequences whose subtrees are weighed together
+WORD, SEQUENCE, TEXT = 0, 1, 2  # kinds of rows in a block
+
+_BLOCK_SCHEMA = "block long, kind int, key long, n long, doc_id long, held_out boolean, text string"
+_TREE_SCHEMA = "key long, chances array<float>, node int, zeros long, ones long, evidence double"
 
 
 def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,215 +62,262 @@ def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, firsts
 
 
-def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a task's sequences before they are shuffled."""
-    codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        for part in tables.text_slices(batch, max_bytes=4 * tables.SLICE_BYTES):
-            new, times = np.unique(sequences(part.column("text"))[0], return_counts=True)
-            codes, at = np.unique(np.concatenate([codes, new]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, times]), len(codes)).astype(np.int64)
-            if len(codes) > 2_000_000:
-                yield pa.record_batch({"code": pa.array(codes.view(np.int64)), "n": pa.array(counts)})
-                codes, counts = codes[:0], counts[:0]
-    yield pa.record_batch({"code": pa.array(codes.view(np.int64)), "n": pa.array(counts)})
-
-
-def _tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimates of the 255 binary nodes of each row of 256 byte counts: evidence, and chance of a 1."""
-    n = np.zeros((len(counts), 512))
-    n[:, 256:] = counts
-    for width in (128, 64, 32, 16, 8, 4, 2, 1):
-        n[:, width : 2 * width] = n[:, 2 * width : 4 * width : 2] + n[:, 2 * width + 1 : 4 * width : 2]
-    both, ones = n[:, :256], n[:, 1::2] * (np.arange(256) > 0)
-    return _estimate(both - ones, ones), (ones + 0.5) / (both + 1)
-
-
-class ContextTree:
-    """log10 of the probability of each byte after each context that has a node."""
-
-    def __init__(self, contexts: list[np.ndarray], scores: np.ndarray):
-        self.contexts, self.scores = contexts, scores
-        self.firsts = np.cumsum([0, *map(len, contexts)])
-        self.slots = []
-        for held in contexts:
-            slots = np.zeros(1 << 18, dtype=np.int32)
-            slots[self._slot(held)] = np.arange(len(held))
-            self.slots.append(slots)
-
-    @staticmethod
-    def _slot(context: np.ndarray) -> np.ndarray:
-        return (context * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
-
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        """Scores of sequences, each in its longest context that has a node."""
-        row, open_ = np.zeros(len(codes), dtype=np.int64), np.arange(len(codes))
-        for depth in range(DEPTH, -1, -1):
-            context = codes[open_] >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1)
-            held = self.contexts[depth]
-            if not len(held):
-                continue
-            at = self.slots[depth][self._slot(context)]
-            missed = np.flatnonzero(held[at] != context)
-            at[missed] = np.minimum(np.searchsorted(held, context[missed]), len(held) - 1)
-            found = held[at] == context
-            row[open_[found]] = self.firsts[depth] + at[found]
-            open_ = open_[~found]
-        return self.scores[row, (codes & np.uint64(255)).astype(np.int64)]
-
-
-def grow(grams: list[np.ndarray], totals: list[np.ndarray]) -> ContextTree:
-    """Weigh the tree. grams[d] holds the (context, byte) codes of depth d, for contexts with a node."""
-    contexts = [np.unique(g >> np.uint64(8)) for g in grams]
-    contexts[0] = np.zeros(1, np.uint64)
-    counts = []
-    for held, gram, n in zip(contexts, grams, totals):
-        row = np.searchsorted(held, gram >> np.uint64(8))
-        counts.append(np.bincount(row * 256 + (gram & np.uint64(255)).astype(np.int64), n, len(held) * 256).reshape(-1, 256))
-    parents = [np.searchsorted(contexts[d - 1], contexts[d] & np.uint64((1 << 8 * (d - 1)) - 1)) if d else None for d in range(DEPTH + 1)]
-    ones, rest_ones, leads, weighted = [None] * (DEPTH + 1), [None] * (DEPTH + 1), [None] * (DEPTH + 1), None
-    for depth in range(DEPTH, -1, -1):
-        evidence, ones[depth] = _tree(counts[depth])
-        if depth == DEPTH:
-            weighted = evidence
-            continue
-        # Contexts too rare for a node of their own are one more child.
-        rest = counts[depth].copy()
-        np.subtract.at(rest, parents[depth + 1], counts[depth + 1])
-        below, rest_ones[depth] = _tree(rest)
-        np.add.at(below, parents[depth + 1], weighted)
-        leads[depth] = evidence - below
-        weighted = np.logaddexp(evidence, below) - np.log(2)
-    scores = []
-    for depth in range(DEPTH + 1):
-        chance, row = ones[DEPTH] if depth == DEPTH else rest_ones[depth], np.arange(len(contexts[depth]))
-        for above in range(depth, -1, -1):
-            if above < DEPTH:
-                own = 1 / (1 + np.exp(-np.clip(leads[above][row], -500, 500)))
-                chance = own * ones[above][row] + (1 - own) * chance
-            if above:
-                row = parents[above][row]
-        score = np.zeros((len(chance), 512))
-        for width in (1, 2, 4, 8, 16, 32, 64, 128):
-            up = score[:, width : 2 * width]
-            score[:, 2 * width : 4 * width : 2] = up + np.log10(1 - chance[:, width : 2 * width])
-            score[:, 2 * width + 1 : 4 * width : 2] = up + np.log10(chance[:, width : 2 * width])
-        scores.append(score[:, 256:].astype(np.float32))
-    return ContextTree(contexts, np.concatenate(scores))
-
-
-def fit_tree(texts: DataFrame, share: int = SHARE) -> ContextTree:
-    """Count all byte sequences of `texts` and weigh the nodes of the frequent contexts."""
-    counted = texts.select("text").mapInArrow(_count_sequences, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    counted = materialize(counted, "byte-sequences")
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    grams, totals = [], []
-    for depth in range(DEPTH + 1):
-        short = counted.select(F.col("code").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("code"), "n")
-        short = short.groupBy("code").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("code", 8))
-        often = short.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") * share >= total).select("context")
-        held = short.join(often, "context").select("code", "n").toArrow()  # at most 256 * share numbers
-        grams.append(held["code"].to_numpy().view(np.uint64))
-        totals.append(held["n"].to_numpy())
-    return grow(grams, totals)
-
-
-def _blocks(tree: ContextTree):
-    """Read texts in blocks: scores, and each block's distinct words with where they stand."""
+def _rows(count: int, schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """A batch with the given columns; the others are null."""
+    return pa.record_batch([columns.get(f.name, pa.nulls(count, f.type)) for f in schema], schema=schema)
+
 
+_BLOCK_TYPES = pa.schema(
+    [("block", pa.int64()), ("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64())]
+    + [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("text", pa.string())]
+)
+_TREE_TYPES = pa.schema(
+    [("key", pa.int64()), ("chances", pa.list_(pa.float32())), ("node", pa.int32())]
+    + [("zeros", pa.int64()), ("ones", pa.int64()), ("evidence", pa.float64())]
+)
+
+
+def _read_blocks(block_bytes: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, turn = [], 0, 0
+        """Texts with the number of their block, and each block's distinct words and sequences with their training counts."""
+        block, size, found = TaskContext.get().partitionId() << 32, 0, {WORD: [], SEQUENCE: []}
+
+        def close() -> Iterator[pa.RecordBatch]:
+            for kind, parts in found.items():
+                keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+                times = np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+                same = {"block": np.full(len(keys), block), "kind": np.full(len(keys), kind, np.int32)}
+                yield _rows(len(keys), _BLOCK_TYPES, key=pa.array(keys.view(np.int64)), n=pa.array(times), **{c: pa.array(v) for c, v in same.items()})
+                parts.clear()
+
         for batch in batches:
             for part in tables.text_slices(batch):
-                codes, firsts = sequences(part.column("text"))
-                sums = np.r_[0.0, np.cumsum(tree.score(codes), dtype=np.float64)]
-                words = hash_words(part.column("text"), fold_case=True)
-                ids = [part.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "held_out")]
-                held.append((*ids, sums[firsts[1:]] - sums[firsts[:-1]], words.counts(), words.hashes))
-                size += len(codes)
-                if size >= BLOCK_BYTES:
-                    yield close(held, turn)
-                    held, size, turn = [], 0, turn + 1
-        if held:
-            yield close(held, turn)
-
-    def close(held: list, turn: int) -> pa.RecordBatch:
-        doc_id, held_out, score, counts, hashes = (np.concatenate(x) for x in zip(*held))
-        words, at = np.unique(hashes, return_inverse=True)
-        learned = np.bincount(at[~np.repeat(held_out.astype(bool), counts)], minlength=len(words))
-        row = {
-            "block": TaskContext.get().partitionId() << 32 | turn,
-            "doc_id": [None if x != x else int(x) for x in doc_id.tolist()],
-            "held_out": held_out.astype(bool),
-            "score": score,
-            "counts": counts.astype(np.int32),
-            "at": at.astype(np.int32),
-            "words": words.view(np.int64),
-            "learned": learned.astype(np.int32),
-        }
-        return pa.RecordBatch.from_pylist([row], schema=_BLOCK_TYPES)
+                same = {"block": pa.array(np.full(part.num_rows, block)), "kind": pa.array(np.full(part.num_rows, TEXT, np.int32))}
+                yield _rows(part.num_rows, _BLOCK_TYPES, **same, **{c: part.column(c).cast(_BLOCK_TYPES.field(c).type) for c in ("doc_id", "held_out", "text")})
+                for learned in (True, False):
+                    texts = part.column("text").filter(pc.not_equal(part.column("held_out"), learned))
+                    for kind, keys in ((WORD, hash_words(texts, fold_case=True).hashes), (SEQUENCE, sequences(texts)[0])):
+                        keys, times = np.unique(keys, return_counts=True)
+                        found[kind].append((keys, times * learned))
+                size += part.nbytes
+                if size >= block_bytes:
+                    yield from close()
+                    block, size = block + 1, 0
+        if size:
+            yield from close()
 
     return read
 
 
-_BLOCK_TYPES = pa.schema(
-    [("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("score", pa.list_(pa.float64()))]
-    + [("counts", pa.list_(pa.int32())), ("at", pa.list_(pa.int32())), ("words", pa.list_(pa.int64())), ("learned", pa.list_(pa.int32()))]
-)
-_BLOCK_SCHEMA = (
-    "block long, doc_id array<long>, held_out array<boolean>, score array<double>, "
-    "counts array<int>, at array<int>, words array<long>, learned array<int>"
-)
+def _share(evidence: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Weight of a node's own estimate against its children's."""
+    return 1 / (1 + np.exp(np.clip(below - evidence, -500, 500)))
+
+
+def weigh_subtrees(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    """Weigh the nodes of contexts of two bytes and more, given all sequences that end such contexts.
+
+    Returns the chance of each of the eight bits of every sequence, NaN where the
+    corpus lacks the decision in the context of two bytes; and for each level of
+    decisions the nodes of two bytes: a code of each, zeros, ones and evidence.
+    """
+    ranked = []
+    for depth in range(DEPTH, 1, -1):
+        short = codes & np.uint64((1 << 8 * (depth + 1)) - 1)
+        order = np.argsort(short)
+        ranked.append((order, short[order]))
+    chances, nodes = np.empty((len(codes), 8), np.float32), []
+    for level in range(8):
+        bit = (codes >> np.uint64(7 - level) & np.uint64(1)).astype(np.int64)
+        one_times, deeper = times * bit, None
+        for order, short in ranked:
+            new = np.flatnonzero(np.r_[True, np.diff(short >> np.uint64(8 - level)) != 0])
+            row = np.empty(len(codes), np.int64)
+            row[order] = np.repeat(np.arange(len(new)), np.diff(np.r_[new, len(codes)]))
+            both, ones = np.add.reduceat(times[order], new), np.add.reduceat(one_times[order], new)
+            evidence = _estimate(both - ones, ones)
+            estimate = (np.where(bit, ones[row], (both - ones)[row]) + 0.5) / (both[row] + 1)
+            if deeper is None:
+                weighted, chance = evidence, estimate
+            else:
+                first, seen, weighted = deeper
+                below = np.bincount(row[first], weighted, len(new))
+                own = np.where(seen, _share(evidence, below)[row], 1)
+                chance = own * estimate + (1 - own) * chance
+                weighted = np.logaddexp(evidence, below) - np.log(2)
+            deeper = order[new], both[row] > 0, weighted
+        chances[:, level] = np.where(deeper[1], chance, np.nan)
+        nodes.append((codes[deeper[0]], both - ones, ones, weighted))
+    return chances, nodes
+
+
+def _weigh(together: int):
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows arrive sorted by the last two bytes of context; whole subtrees are weighed together."""
+
+        def close(codes: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+            chances, levels = weigh_subtrees(codes, times)
+            lists = pa.ListArray.from_arrays(np.arange(0, 8 * len(codes) + 1, 8, dtype=np.int32), pa.array(chances.ravel()))
+            yield _rows(len(codes), _TREE_TYPES, key=pa.array(codes.view(np.int64)), chances=lists)
+            node = np.concatenate([_place(codes, level) for level, (codes, *_) in enumerate(levels)])
+            held, at = np.unique(node, return_inverse=True)
+            sums = [np.bincount(at, np.concatenate([x[i] for x in levels]), len(held)) for i in (1, 2, 3)]
+            zeros, ones = (pa.array(x.astype(np.int64)) for x in sums[:2])
+            yield _rows(len(held), _TREE_TYPES, node=pa.array(held.astype(np.int32)), zeros=zeros, ones=ones, evidence=pa.array(sums[2]))
+
+        held, size = [], 0
+        for batch in batches:
+            held.append((batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy()))
+            size += batch.num_rows
+            if size >= together:
+                codes, times = (np.concatenate(x) for x in zip(*held))
+                pair = codes >> np.uint64(8) & np.uint64(0xFFFF)
+                cut = int(np.argmax(pair == pair[-1]))  # the last subtree may go on
+                if cut:
+                    yield from close(codes[:cut], times[:cut])
+                held, size = [(codes[cut:], times[cut:])], 0
+        if held:
+            yield from close(*(np.concatenate(x) for x in zip(*held)))
+
+    return weigh
+
+
+def _place(codes: np.ndarray, level: int) -> np.ndarray:
+    """Number of the decision before bit `level` in the context of one byte: that byte, a 1 and the bits before."""
+    before = codes >> np.uint64(8 - level) & np.uint64((1 << level) - 1)
+    return ((codes >> np.uint64(8) & np.uint64(255)) << np.uint64(8) | np.uint64(1 << level) | before).astype(np.int64)
+
+
+class Crown:
+    """The nodes of no context and of one byte, which every subtree hangs below."""
+
+    def __init__(self, nodes: pa.Table):
+        at = nodes["node"].to_numpy()
+        zeros, ones, below = (np.bincount(at, nodes[c].to_numpy(), 1 << 16) for c in ("zeros", "ones", "evidence"))
+        evidence = _estimate(zeros, ones)
+        self.own, self.ones, self.both = _share(evidence, below), ones, zeros + ones
+        weighted = np.logaddexp(evidence, below) - np.log(2)
+        zeros, ones, below = (x.reshape(256, 256).sum(axis=0) for x in (zeros, ones, weighted))
+        self.root_own, self.root_ones, self.root_both = _share(_estimate(zeros, ones), below), ones, zeros + ones
+
+    def score(self, codes: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """log10 of the probability of the last byte of each sequence."""
+        score = np.zeros(len(codes))
+        for level in range(8):
+            bit, place, chance = codes >> np.uint64(7 - level) & np.uint64(1), _place(codes, level), chances[:, level].astype(float)
+            for at, seen, own, ones, both in (
+                (place, ~np.isnan(chance), self.own, self.ones, self.both),
+                (place & 255, self.both[place] > 0, self.root_own, self.root_ones, self.root_both),
+            ):
+                estimate = (np.where(bit, ones[at], both[at] - ones[at]) + 0.5) / (both[at] + 1)
+                chance = np.where(seen, own[at] * estimate + (1 - own[at]) * chance, estimate)
+            score += np.log10(chance)
+        return score
+
+
+def sequence_scores(counted: DataFrame, together: int = WEIGHED_ROWS) -> DataFrame:
+    """Weigh the tree of all sequences: (key, n) to (key, score); those with n = 0 are scored, not learned."""
+    pair = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    dealt = counted.select("key", "n", pair.alias("pair")).repartition("pair").sortWithinPartitions("pair").select("key", "n")
+    tree = materialize(dealt.mapInArrow(_weigh(together), _TREE_SCHEMA), "context-tree")
+    sums = [F.sum(c).alias(c) for c in ("zeros", "ones", "evidence")]
+    crown = Crown(tree.where("node is not null").groupBy("node").agg(*sums).toArrow())  # at most 65,280 rows
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, chances = batch.column("key"), batch.column("chances").flatten().to_numpy().reshape(-1, 8)
+            yield pa.record_batch({"key": keys, "score": pa.array(crown.score(keys.to_numpy().view(np.uint64), chances))})
+
+    return tree.where("node is null").select("key", "chances").mapInArrow(score, "key long, score double")
+
+
+class Lookup:
+    """Values of 64-bit keys; keys without a value have 0."""
+
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray]]):
+        keys, values = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0))
+        order = np.argsort(keys)
+        self.keys, self.values = np.r_[keys[order], np.uint64(0)], np.r_[values[order], 0.0]
+        self.shift = np.uint64(64 - max(8, int(len(keys) * 4).bit_length()))
+        self.slots = np.zeros(1 << 64 - int(self.shift), np.int32)
+        self.slots[self._slot(self.keys[:-1])] = np.arange(len(keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        at = self.slots[self._slot(keys)]
+        missed = np.flatnonzero(self.keys[at] != keys)
+        at[missed] = np.searchsorted(self.keys[:-1], keys[missed])
+        at[missed[self.keys[at[missed]] != keys[missed]]] = len(self.keys) - 1
+        return self.values[at]
 
 
 def _add_up(total: int, distinct: int, ends: int):
+    whole = total + SMOOTHING * (distinct + 1)
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Look up every word of a block and sum over its documents."""
-        whole = total + SMOOTHING * (distinct + 1)
+        """Rows arrive block by block: first the values of its words and sequences, then its texts."""
+        block, found, words, codes = None, {}, None, None
         for batch in batches:
-            for i in range(batch.num_rows):
-                column = lambda name: batch.column(name)[i].values.to_numpy(zero_copy_only=False)
-                found = batch.column("found")[i]
-                known = np.zeros(int(column("at").max(initial=-1)) + 1)
-                if found.is_valid:
-                    known[found.values.field("place").to_numpy(zero_copy_only=False)] = found.values.field("n").to_numpy(zero_copy_only=False)
-                counts = column("counts")
-                ends_at = np.r_[0, np.cumsum(counts)]
-                per_word = np.r_[0.0, np.cumsum(np.log10((known + SMOOTHING) / whole)[column("at")])]
-                per_known = np.r_[0, np.cumsum((known > 0)[column("at")])]
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch.column("doc_id")[i].values,
-                        "held_out": batch.column("held_out")[i].values,
-                        "n_tokens": pa.array(counts.astype(np.int64) + 1),
-                        "n_known": pa.array(np.diff(per_known[ends_at]) + int(ends > 0)),
-                        "train_tokens": pa.array(np.full(len(counts), total)),
-                        "base_score": pa.array(np.diff(per_word[ends_at]) + np.log10((ends + SMOOTHING) / whole)),
-                        "score": batch.column("score")[i].values,
-                    }
-                )
+            blocks, kinds = batch.column("block").to_numpy(), batch.column("kind").to_numpy()
+            cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(kinds) != 0)) + 1
+            for first, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
+                rows, kind = batch.slice(first, stop - first), int(kinds[first])
+                if blocks[first] != block:
+                    block, found, words, codes = blocks[first], {WORD: [], SEQUENCE: []}, None, None
+                if kind != TEXT:
+                    found[kind].append((rows.column("key").to_numpy().view(np.uint64), rows.column("value").to_numpy()))
+                    continue
+                if words is None:
+                    words, codes, found = Lookup(found[WORD]), Lookup(found[SEQUENCE]), {}
+                for part in tables.text_slices(rows):
+                    yield scored(part, words, codes)
+
+    def scored(part: pa.RecordBatch, words: Lookup, codes: Lookup) -> pa.RecordBatch:
+        held = hash_words(part.column("text"), fold_case=True)
+        known = words(held.hashes)
+        base = np.r_[0.0, np.cumsum(np.log10((known + SMOOTHING) / whole))][held.firsts]
+        n_known = np.r_[0, np.cumsum(known > 0)][held.firsts]
+        own, firsts = sequences(part.column("text"))
+        score = np.r_[0.0, np.cumsum(codes(own))][firsts]
+        return pa.record_batch(
+            {
+                "doc_id": part.column("doc_id"),
+                "held_out": part.column("held_out"),
+                "n_tokens": pa.array(held.counts().astype(np.int64) + 1),
+                "n_known": pa.array(np.diff(n_known) + int(ends > 0)),
+                "train_tokens": pa.array(np.full(part.num_rows, total)),
+                "base_score": pa.array(np.diff(base) + np.log10((ends + SMOOTHING) / whole)),
+                "score": pa.array(np.diff(score)),
+            }
+        )
 
     return add_up
 
 
-def score_texts(docs: DataFrame, held_out: Column, share: int = SHARE) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Learn from the documents that are not held out, and score all of them.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
-    score; both scores are log10 of the probability of the text.
+    score; both scores are log10 of the probability of the text. A document for
+    which `held_out` is null is held out.
     """
-    texts = docs.select("doc_id", "text", held_out.alias("held_out"))
-    tree = fit_tree(texts.where(~F.col("held_out")), share)
-    blocks = materialize(texts.mapInArrow(_blocks(tree), _BLOCK_SCHEMA), "text-blocks")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "learned")).alias("place", "w")).select("block", "place", "w.*")
-    vocabulary = words.groupBy("words").agg(F.sum("learned").alias("n")).where("n > 0")
-    vocabulary = materialize(vocabulary, "vocabulary")
-    ends = texts.where(~F.col("held_out")).count()
+    texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
+    rows = materialize(texts.mapInArrow(_read_blocks(block_bytes), _BLOCK_SCHEMA), "text-blocks")
+    asked = {kind: rows.where(F.col("kind") == kind).select("block", "kind", "key", "n") for kind in (WORD, SEQUENCE)}
+    count = F.sum("n").alias("n")
+    vocabulary = materialize(asked[WORD].groupBy("key").agg(count).where("n > 0"), "vocabulary")
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    found = words.join(vocabulary, "words").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("found"))
-    joined = blocks.drop("words", "learned").join(found, "block", "left")
+    ends = rows.where((F.col("kind") == TEXT) & ~F.col("held_out")).count()
+    scores = sequence_scores(asked[SEQUENCE].groupBy("key").agg(count))
+
+    values = asked[WORD].drop("n").join(vocabulary.select("key", F.col("n").cast("double").alias("value")), "key")
+    values = values.unionByName(asked[SEQUENCE].drop("n").join(scores.withColumnRenamed("score", "value"), "key"))
+    held = rows.where(F.col("kind") == TEXT).select("block", "kind", "doc_id", "held_out", "text")
+    blocks = values.unionByName(held, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "kind")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return joined.mapInArrow(_add_up(size["n"] + ends, size["v"] + int(ends > 0), ends), schema)
+    return blocks.mapInArrow(_add_up(size["n"] + ends, size["v"] + int(ends > 0), ends), schema)
 
 
 def document_surprise(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from airlens.llm.surprise import DEPTH, fit_tree, score_texts, sequences
+from airlens.llm.surprise import DEPTH, score_texts, sequence_scores, sequences
 
 
 def kt(zeros, ones):
@@ -26,6 +26,11 @@ def weighted(counts, context, node):
     return np.logaddexp(own, sum(weighted(counts, c, node) for c in children)) - math.log(2)
 
 
+def every_byte_after(context):
+    first = int.from_bytes(context, "big") << 8 if isinstance(context, bytes) else int(context) & ~255
+    return [first | byte for byte in range(256)]
+
+
 def test_equals_the_growth_of_the_weighted_evidence(spark, docs_of):
     """The chance of a next bit is how much the whole tree's evidence shrinks when it is added."""
     text = b"abracadabra"
@@ -43,7 +48,7 @@ def test_equals_the_growth_of_the_weighted_evidence(spark, docs_of):
 
     for at in range(DEPTH, len(padded)):
         add(counts, at, padded[at])
-    tree = fit_tree(docs_of([text.decode()]))
+    learned = Counter(sequences(pa.array([text.decode()]))[0].tolist())
     codes, _ = sequences(pa.array(["abra"]))
     at = DEPTH + 3
     want, node = 0.0, 1
@@ -55,9 +60,15 @@ def test_equals_the_growth_of_the_weighted_evidence(spark, docs_of):
             more[key] = (zeros + (bit == "0"), ones + (bit == "1"))
         want += weighted(more, b"", node) - weighted(counts, b"", node)
         node = node * 2 + int(bit)
-    assert math.isclose(tree.score(codes)[3], want / math.log(10), rel_tol=1e-4)
-    every = (codes[3] & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
-    assert math.isclose((10.0 ** tree.score(every).astype(float)).sum(), 1, rel_tol=1e-4)
+    asked = {c: 0 for context in (codes[3], b"zzabr", b"zzzzz") for c in every_byte_after(context)}
+    counted = spark.createDataFrame(list((asked | learned).items()), "key long, n long").repartition(3)
+    got = {r.key: r.score for r in sequence_scores(counted).collect()}
+    cut = {r.key: r.score for r in sequence_scores(counted, together=1).collect()}
+    assert got.keys() == cut.keys() and all(math.isclose(got[c], cut[c], rel_tol=1e-6) for c in got)
+    assert math.isclose(got[int(codes[3])], want / math.log(10), rel_tol=1e-4)
+    for context in (codes[3], b"zzabr", b"zzzzz"):  # known, known by its last bytes, unknown
+        assert math.isclose(sum(10.0 ** got[c] for c in every_byte_after(context)), 1, rel_tol=1e-4)
+    assert got[every_byte_after(b"zzabr")[97]] > math.log10(0.2)
 
 
 def test_base_equals_counting_and_scores_know_the_language(spark, docs_of):
@@ -79,3 +90,14 @@ def test_nothing_to_learn_from(spark, docs_of):
     row = score_texts(docs_of(["ab"]), F.lit(True)).first()
     assert row.train_tokens == row.n_known == 0 and math.isclose(row.score, -3 * math.log10(256), rel_tol=1e-5)
     assert score_texts(docs_of([]), F.lit(False)).count() == 0
+
+
+def test_blocks_may_end_anywhere(spark, docs_of):
+    rows = [(i, f"row {i % 7} of many, {'Ünï' * (i % 3)} {i * i}") for i in range(200)] + [(None, "row 1"), (2**60 + 1, None), (2**60 + 1, None)]
+    one = sorted(score_texts(docs_of(rows), F.col("doc_id") % 5 == 0).collect(), key=str)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    many = sorted(score_texts(docs_of(rows), F.col("doc_id") % 5 == 0, block_bytes=1).collect(), key=str)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sum(r.doc_id == 2**60 + 1 for r in one) == 2  # an id beyond doubles stays exact beside a null one
+    for a, b in zip(one, many, strict=True):
+        assert a[:5] == b[:5] and np.allclose(a[5:], b[5:], rtol=1e-6)
