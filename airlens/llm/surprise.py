@@ -42,6 +42,7 @@ DEPTH = 5
 SMOOTHING = 0.1
 BLOCK_BYTES = 24_000_000  # text whose distinct words and sequences are looked up together
 WEIGHED_ROWS = 500_000  # sequences whose subtrees are weighed together
+PACKED_ROWS = 2_000_000  # values that are packed together
 WORD, SEQUENCE, TEXT = 0, 1, 2  # kinds of rows in a block
 
 _BLOCK_SCHEMA = "block long, kind int, key long, n long, doc_id long, held_out boolean, text string"
@@ -231,13 +232,38 @@ def sequence_scores(counted: DataFrame, together: int = WEIGHED_ROWS) -> DataFra
     return tree.where("node is null").select("key", "chances").mapInArrow(score, "key long, score double")
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the values of a block's words or sequences into few rows, sorted by key: a third of the bytes to shuffle."""
+
+    def close(rows: pa.Table) -> pa.RecordBatch:
+        block, kind, key, value = (rows[c].to_numpy() for c in ("block", "kind", "key", "value"))
+        order = np.lexsort((key.view(np.uint64), kind, block))
+        block, kind, key, value = block[order], kind[order], key[order], value[order]
+        new = np.flatnonzero(np.r_[True, (np.diff(block) != 0) | (np.diff(kind) != 0)])
+        cuts = [(a, b) for a, b in zip(new, [*new[1:], len(block)])]
+        # Counts need all their digits, logarithms do not.
+        values = [value[a:b].astype(np.int64 if kind[a] == WORD else np.float32).tobytes() for a, b in cuts]
+        keys = pa.array([key[a:b].tobytes() for a, b in cuts], pa.binary())
+        return pa.record_batch({"block": pa.array(block[new]), "kind": pa.array(kind[new]), "keys": keys, "values": pa.array(values, pa.binary())})
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= PACKED_ROWS:
+            yield close(pa.Table.from_batches(held))
+            held, size = [], 0
+    if size:
+        yield close(pa.Table.from_batches(held))
+
+
 class Lookup:
     """Values of 64-bit keys; keys without a value have 0."""
 
     def __init__(self, parts: list[tuple[np.ndarray, np.ndarray]]):
         keys, values = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0))
         order = np.argsort(keys)
-        self.keys, self.values = np.r_[keys[order], np.uint64(0)], np.r_[values[order], 0.0]
+        self.keys, self.values = np.r_[keys[order], np.uint64(0)], np.r_[values[order].astype(float), 0.0]
         self.shift = np.uint64(64 - max(8, int(len(keys) * 4).bit_length()))
         self.slots = np.zeros(1 << 64 - int(self.shift), np.int32)
         self.slots[self._slot(self.keys[:-1])] = np.arange(len(keys))
@@ -267,7 +293,9 @@ def _add_up(total: int, distinct: int, ends: int):
                 if blocks[first] != block:
                     block, found, words, codes = blocks[first], {WORD: [], SEQUENCE: []}, None, None
                 if kind != TEXT:
-                    found[kind].append((rows.column("key").to_numpy().view(np.uint64), rows.column("value").to_numpy()))
+                    for keys, values in zip(rows.column("keys"), rows.column("values")):
+                        values = np.frombuffer(values.as_buffer(), np.int64 if kind == WORD else np.float32)
+                        found[kind].append((np.frombuffer(keys.as_buffer(), np.uint64), values))
                     continue
                 if words is None:
                     words, codes, found = Lookup(found[WORD]), Lookup(found[SEQUENCE]), {}
@@ -315,7 +343,8 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
     values = asked[WORD].drop("n").join(vocabulary.select("key", F.col("n").cast("double").alias("value")), "key")
     values = values.unionByName(asked[SEQUENCE].drop("n").join(scores.withColumnRenamed("score", "value"), "key"))
     held = rows.where(F.col("kind") == TEXT).select("block", "kind", "doc_id", "held_out", "text")
-    blocks = values.unionByName(held, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "kind")
+    packed = values.select("block", "kind", "key", "value").mapInArrow(_pack, "block long, kind int, keys binary, values binary")
+    blocks = packed.unionByName(held, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "kind")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return blocks.mapInArrow(_add_up(size["n"] + ends, size["v"] + int(ends > 0), ends), schema)
 
