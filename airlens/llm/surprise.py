@@ -40,7 +40,8 @@ from airlens.llm.hashing import hash_words, text_bytes
 
 DEPTH = 5
 SMOOTHING = 0.1
-BLOCK_BYTES = 24_000_000  # text whose distinct words and sequences are looked up together
+BLOCK_BYTES = 48_000_000  # text whose distinct words and sequences are looked up together
+MERGED_ROWS = 1_500_000  # distinct words or sequences of slices that wait to be merged
 WEIGHED_ROWS = 500_000  # sequences whose subtrees are weighed together
 PACKED_ROWS = 2_000_000  # values that are packed together
 WORD, SEQUENCE, TEXT = 0, 1, 2  # kinds of rows in a block
@@ -83,10 +84,14 @@ def _read_blocks(block_bytes: int):
         """Texts with the number of their block, and each block's distinct words and sequences with their training counts."""
         block, size, found = TaskContext.get().partitionId() << 32, 0, {WORD: [], SEQUENCE: []}
 
+        def merge(parts: list) -> None:
+            keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+            parts[:] = [(keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64))]
+
         def close() -> Iterator[pa.RecordBatch]:
             for kind, parts in found.items():
-                keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-                times = np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+                merge(parts)
+                keys, times = parts[0]
                 same = {"block": np.full(len(keys), block), "kind": np.full(len(keys), kind, np.int32)}
                 yield _rows(len(keys), _BLOCK_TYPES, key=pa.array(keys.view(np.int64)), n=pa.array(times), **{c: pa.array(v) for c, v in same.items()})
                 parts.clear()
@@ -100,6 +105,8 @@ def _read_blocks(block_bytes: int):
                     for kind, keys in ((WORD, hash_words(texts, fold_case=True).hashes), (SEQUENCE, sequences(texts)[0])):
                         keys, times = np.unique(keys, return_counts=True)
                         found[kind].append((keys, times * learned))
+                        if sum(len(k) for k, _ in found[kind][1:]) > MERGED_ROWS:
+                            merge(found[kind])
                 size += part.nbytes
                 if size >= block_bytes:
                     yield from close()
@@ -332,6 +339,9 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
     which `held_out` is null is held out.
     """
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
+    # Read small splits together: the more text a block holds, the fewer of its sequences are looked up again elsewhere.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.coalesce(max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism))
     rows = materialize(texts.mapInArrow(_read_blocks(block_bytes), _BLOCK_SCHEMA), "text-blocks")
     asked = {kind: rows.where(F.col("kind") == kind).select("block", "kind", "key", "n") for kind in (WORD, SEQUENCE)}
     count = F.sum("n").alias("n")
