@@ -41,9 +41,9 @@ from airlens.llm.hashing import hash_words, text_bytes
 DEPTH = 5
 SMOOTHING = 0.1
 BLOCK_BYTES = 48_000_000  # text whose distinct words and sequences are looked up together
-MERGED_ROWS = 1_500_000  # distinct words or sequences of slices that wait to be merged
+MERGED_ROWS = 700_000  # distinct words or sequences of slices that wait to be merged
 WEIGHED_ROWS = 500_000  # sequences whose subtrees are weighed together
-PACKED_ROWS = 2_000_000  # values that are packed together
+PACKED_ROWS = 400_000  # values that are packed together
 WORD, SEQUENCE, TEXT = 0, 1, 2  # kinds of rows in a block
 
 _BLOCK_SCHEMA = "block long, kind int, key long, n long, doc_id long, held_out boolean, text string"
