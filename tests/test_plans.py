@@ -62,3 +62,9 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
 def test_daily_mart_reads_only_the_columns_it_needs(spark, sf001):
     text = _plan(marts.mart_pm25_city_daily(reporting.city_staging(spark, sf001)))
     assert "ReadSchema: struct<location_id:string,datetime:string,parameter:string,value:double>" in text
+
+
+def test_deduplication_sorts_after_the_shuffle_only(plans):
+    silver = plans["silver"]
+    assert "WindowGroupLimit" not in silver
+    assert "Sort" not in silver[silver.index("Exchange hashpartitioning(city") :]
