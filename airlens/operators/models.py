@@ -104,7 +104,9 @@ def reading_anomaly_scores(
     values score null and are flagged. Each reading keeps its Silver key.
     """
     g = ["location_id", "pollutant", "_hour"]
-    rows = silver.withColumn("_hour", utc_hour("measurement_datetime"))
+    # Three passes read the readings: they are stored once, with the columns the result has.
+    needed = ["city", "location_id", "measurement_datetime", "pollutant", "measurement_value", "sensor_id", "measurement_unit"]
+    rows = materialize(silver.select(*needed), "anomaly-readings").withColumn("_hour", utc_hour("measurement_datetime"))
     finite = rows.where(is_finite("measurement_value"))
     centre = finite.groupBy(*g).agg(
         F.percentile_approx("measurement_value", 0.5, accuracy).alias("expected_value"),

@@ -74,3 +74,8 @@ def test_value_conflicts_count_only_where_values_differ(spark, sf001):
     text = _plan(analysis.sensor_value_conflicts(spark, sf001))
     assert "_differs" in text[text.index("Expand") :]
     assert not any(f"{column}:" in text for column in ("source_file", "lat", "lon", "units"))
+
+
+def test_anomaly_scores_build_silver_once(spark, sf0001):
+    files = analysis.reading_anomaly_scores(spark, sf0001).inputFiles()
+    assert files and not [f for f in files if "aq_readings" in f]
