@@ -35,47 +35,43 @@ def sigma_clipped_baseline(
 
     Each pass computes the mean and population standard deviation of the
     values still kept and removes those farther than `sigmas` deviations;
-    a group stops when a pass removes nothing. Converged groups leave the
-    loop, so later passes only scan groups still changing. The result has
-    the last mean and deviation, kept and removed counts and passes.
+    a group stops when a pass removes nothing. The result has the last mean
+    and deviation, kept and removed counts and passes.
+
+    Values are stored once. A group carries the limits of all its passes, and
+    a pass is one aggregation over the values within them: the count it finds
+    also tells whether the pass before removed anything. Converged groups
+    leave the loop.
     """
     g = list(group)
-    values = staging.where(is_finite("measurement_value")).select(*g, F.col("measurement_value").alias("v"))
-    totals = _reliable(values.groupBy(*g).agg(F.count(F.lit(1)).alias("_total")))
-    kept = _reliable(values)
+    values = _reliable(staging.where(is_finite("measurement_value")).select(*g, F.col("measurement_value").alias("v")))
+
+    def levels(kept: DataFrame) -> DataFrame:
+        return kept.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.avg("v").alias("_m"), F.stddev_pop("v").alias("_s"))
+
+    # A rounded mean can stand just off equal values: allow for that much.
+    allowed = F.greatest(F.lit(sigmas) * F.col("_s"), F.abs("_m") * 1e-12)
+    limit = F.array(F.struct(F.col("_m").alias("mean"), allowed.alias("allowed")))
+    active = _reliable(levels(values).withColumn("_total", F.col("_n")).withColumn("_limits", limit))
     finished: list[DataFrame] = []
     passes = 0
     while True:
         passes += 1
-        stats = kept.groupBy(*g).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.avg("v").alias("_m"),
-            F.stddev_pop("v").alias("_s"),
-        )
-        # A rounded mean can stand just off equal values: allow for that much.
-        allowed = F.greatest(F.lit(sigmas) * F.col("_s"), F.abs("_m") * 1e-12)
-        within = F.abs(F.col("v") - F.col("_m")) <= allowed
-        stats = _reliable(stats)
-        survivors = kept.join(stats, g).where(within).select(*g, "v")
-        survivors = _reliable(survivors)
-        remaining = survivors.groupBy(*g).agg(F.count(F.lit(1)).alias("_after"))
-        step = _reliable(
-            stats.join(remaining, g, "left").withColumn("_after", F.coalesce("_after", F.lit(0)))
-        )
-        done = step.where(F.col("_after") == F.col("_n")).select(
-            *g, "_m", "_s", "_n", F.lit(passes).alias("passes")
+        within = F.forall("_limits", lambda x: F.abs(F.col("v") - x["mean"]) <= x["allowed"])
+        after = levels(values.join(active.select(*g, "_limits"), g).where(within))
+        after = after.select(*g, *(F.col(c).alias(f"_next{c}") for c in ("_n", "_m", "_s")))
+        step = _reliable(active.join(after, g))
+        finished.append(step.where("_next_n = _n").select(*g, "_m", "_s", "_n", "_total", F.lit(passes).alias("passes")))
+        changed = step.where("_next_n < _n").select(
+            *g, "_total", "_limits", *(F.col(f"_next{c}").alias(c) for c in ("_n", "_m", "_s"))
         )
-        finished.append(done)
-        active = step.where(F.col("_after") < F.col("_n")).select(*g)
-        if active.isEmpty():
+        if changed.isEmpty():
             break
-        # The stored survivors, narrowed to groups still changing; the group
-        # list is small and broadcast, so nothing is rewritten or shuffled.
-        kept = survivors.join(active, g, "left_semi")
+        active = changed.withColumn("_limits", F.concat("_limits", limit))
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)
-    return result.join(totals, g).select(
+    return result.select(
         *g,
         F.col("_m").alias("baseline_mean"),
         F.col("_s").alias("baseline_sd"),

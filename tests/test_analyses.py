@@ -43,6 +43,16 @@ def test_sigma_clipping_removes_a_planted_outlier(spark):
     assert row["removed"] == 1 and row["kept"] == 50 and row["passes"] == 2
 
 
+def test_sigma_clipping_stores_the_readings_once(spark, monkeypatch):
+    stored, store = [], iterative.materialize
+    monkeypatch.setattr(iterative, "materialize", lambda df, label: stored.append(store(df, label)) or stored[-1])
+    values = [10.0 + (i % 5) * 0.1 for i in range(200)] + [20.0, 1000.0, 100_000.0]
+    df = spark.createDataFrame([(1, "pm25", v) for v in values], "location_id long, pollutant string, measurement_value double")
+    row = iterative.sigma_clipped_baseline(df).first()
+    assert (row["removed"], row["kept"], row["passes"]) == (3, 200, 4)
+    assert [t.count() for t in stored].count(1) == len(stored) - 1
+
+
 def _haversine(a, b, r=6371.0088):
     p1, p2 = math.radians(a[0]), math.radians(b[0])
     dp, dl = p2 - p1, math.radians(b[1] - a[1])
