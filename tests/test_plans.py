@@ -72,7 +72,7 @@ def test_deduplication_sorts_after_the_shuffle_only(plans):
 
 def test_value_conflicts_count_only_where_values_differ(spark, sf001):
     text = _plan(analysis.sensor_value_conflicts(spark, sf001))
-    assert "_differs" in text[text.index("Expand") :]
+    assert "Window [min(measurement_value" in text[text.index("Expand") :]
     assert not any(f"{column}:" in text for column in ("source_file", "lat", "lon", "units"))
 
 
