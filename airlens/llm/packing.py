@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from airlens.config import materialize
 from airlens.llm import tables
-from airlens.llm.tokens import encoder, forget_words, read_tokenizer
+from airlens.llm.tokens import encoder, read_tokenizer
 
 CAPACITY = 4096
 END_ID = 1
@@ -47,7 +47,7 @@ def _cut_ids(definition: str, capacity: int, end_id: int):
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         owner, piece, length, crc = [], [], [], []
-        for i, ids in enumerate(encoder(definition).encode([t or "" for t in batch.column("text").to_pylist()])):
+        for i, ids in enumerate(encoder(definition).encode(batch.column("text"))):
             ids += end
             for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at : at + 4 * capacity]
@@ -229,7 +229,7 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | N
     """
     definition = tokenizer or read_tokenizer(TOKENIZER)
     cut = _cut_ids(definition, capacity, end_id)
-    pieces = tables.map_slices(docs.select("doc_id", "text"), cut, PIECES, done=lambda: forget_words(definition))
+    pieces = tables.map_slices(docs.select("doc_id", "text"), cut, PIECES)
     return pack(materialize(pieces, "pieces"), capacity)
 
 

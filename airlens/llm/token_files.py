@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from airlens.config import new_output_dir
 from airlens.llm import tables
-from airlens.llm.tokens import encoder, forget_words, read_tokenizer
+from airlens.llm.tokens import encoder, read_tokenizer
 
 BLOCK = 4096
 SEGMENT_BYTES = 8_000_000  # text per segment
@@ -206,14 +206,13 @@ def _segments(definition: str, end_id: int):
         for batch in batches:
             for part in tables.text_slices(batch):
                 names += part.column("doc_id").to_pylist()
-                parts += [ids + end for ids in encoder(definition).encode([t or "" for t in part.column("text").to_pylist()])]
+                parts += [ids + end for ids in encoder(definition).encode(part.column("text"))]
                 size += part.nbytes
                 if size >= SEGMENT_BYTES:
                     yield close(names, parts, turn)
                     names, parts, size, turn = [], [], 0, turn + 1
         if names:
             yield close(names, parts, turn)
-        forget_words(definition)
 
     def close(names: list, parts: list[bytes], turn: int) -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(parts), dtype="<u4")

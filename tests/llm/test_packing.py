@@ -8,6 +8,7 @@ import zlib
 from array import array
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +69,25 @@ def test_cached_words_give_the_ids_of_the_whole_text(name):
     assert WordEncoder(read_tokenizer(name)).encode(texts) == want
 
 
+def test_pieces_are_encoded_once(monkeypatch):
+    """Columns of later tasks only ask for pieces that are new, or too long to be remembered."""
+    monkeypatch.setattr("airlens.llm.tokens.REMEMBERED", 5)
+    words = WordEncoder(read_tokenizer(TOKENIZER))
+    plain, asked = words.tokenizer, []
+
+    class Asked:
+        def encode_batch_fast(self, texts, **options):
+            asked.append(sorted(texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Asked()
+    long = "é" * 40
+    for text in ("one two, one", f"two one {long}", f" two, {long}", "a b c d", "one"):
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert words.encode(pa.array([None, text, ""])) == [b"", array("I", ids).tobytes(), b""]
+    assert asked == [[" one", " two", ",", "one"], [" " + long, "two"], [" " + long], [" b", " c", " d", "a"], ["one"]]
+
+
 def test_documents_are_cut_only_when_too_long(spark, docs_of):
     rows = [(i, t) for i, t in enumerate(TEXTS)] + [(None, "no id")]
     plain = Tokenizer.from_str(read_tokenizer(TOKENIZER))
