@@ -41,7 +41,9 @@ from airlens.llm.hashing import hash_words, text_bytes
 DEPTH = 5
 SMOOTHING = 0.1
 BLOCK_BYTES = 48_000_000  # text whose distinct words and sequences are looked up together
-MERGED_ROWS = 700_000  # distinct words or sequences of slices that wait to be merged
+MERGED_ROWS = 300_000  # distinct words or sequences of slices that wait to be merged
+READ_BYTES = 500_000  # text that is cut into words and sequences at once
+SENT_ROWS = 100_000  # rows that a task hands to Spark at once
 WEIGHED_ROWS = 500_000  # sequences whose subtrees are weighed together
 PACKED_ROWS = 400_000  # values that are packed together
 WORD, SEQUENCE, TEXT = 0, 1, 2  # kinds of rows in a block
@@ -79,25 +81,32 @@ _TREE_TYPES = pa.schema(
 )
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of their counts."""
+    keys = np.concatenate([k for k, _ in parts])
+    order = np.argsort(keys)
+    keys = keys[order]
+    times = np.concatenate([n for _, n in parts])[order]
+    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])[: len(keys)]
+    return keys[new], np.add.reduceat(times, new) if len(new) else times
+
+
 def _read_blocks(block_bytes: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts with the number of their block, and each block's distinct words and sequences with their training counts."""
         block, size, found = TaskContext.get().partitionId() << 32, 0, {WORD: [], SEQUENCE: []}
 
-        def merge(parts: list) -> None:
-            keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-            parts[:] = [(keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64))]
-
         def close() -> Iterator[pa.RecordBatch]:
             for kind, parts in found.items():
-                merge(parts)
-                keys, times = parts[0]
-                same = {"block": np.full(len(keys), block), "kind": np.full(len(keys), kind, np.int32)}
-                yield _rows(len(keys), _BLOCK_TYPES, key=pa.array(keys.view(np.int64)), n=pa.array(times), **{c: pa.array(v) for c, v in same.items()})
+                keys, times = _merged(parts)
                 parts.clear()
+                for first in range(0, len(keys), SENT_ROWS):
+                    key, n = keys[first : first + SENT_ROWS].view(np.int64), times[first : first + SENT_ROWS]
+                    same = {"block": np.full(len(key), block), "kind": np.full(len(key), kind, np.int32)}
+                    yield _rows(len(key), _BLOCK_TYPES, key=pa.array(key), n=pa.array(n), **{c: pa.array(v) for c, v in same.items()})
 
         for batch in batches:
-            for part in tables.text_slices(batch):
+            for part in tables.text_slices(batch, max_bytes=READ_BYTES):
                 same = {"block": pa.array(np.full(part.num_rows, block)), "kind": pa.array(np.full(part.num_rows, TEXT, np.int32))}
                 yield _rows(part.num_rows, _BLOCK_TYPES, **same, **{c: part.column(c).cast(_BLOCK_TYPES.field(c).type) for c in ("doc_id", "held_out", "text")})
                 for learned in (True, False):
@@ -106,7 +115,7 @@ def _read_blocks(block_bytes: int):
                         keys, times = np.unique(keys, return_counts=True)
                         found[kind].append((keys, times * learned))
                         if sum(len(k) for k, _ in found[kind][1:]) > MERGED_ROWS:
-                            merge(found[kind])
+                            found[kind] = [_merged(found[kind])]
                 size += part.nbytes
                 if size >= block_bytes:
                     yield from close()
@@ -165,8 +174,10 @@ def _weigh(together: int):
 
         def close(codes: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
             chances, levels = weigh_subtrees(codes, times)
-            lists = pa.ListArray.from_arrays(np.arange(0, 8 * len(codes) + 1, 8, dtype=np.int32), pa.array(chances.ravel()))
-            yield _rows(len(codes), _TREE_TYPES, key=pa.array(codes.view(np.int64)), chances=lists)
+            for first in range(0, len(codes), SENT_ROWS):
+                key, chance = codes[first : first + SENT_ROWS].view(np.int64), chances[first : first + SENT_ROWS]
+                lists = pa.ListArray.from_arrays(np.arange(0, 8 * len(key) + 1, 8, dtype=np.int32), pa.array(chance.ravel()))
+                yield _rows(len(key), _TREE_TYPES, key=pa.array(key), chances=lists)
             node = np.concatenate([_place(codes, level) for level, (codes, *_) in enumerate(levels)])
             held, at = np.unique(node, return_inverse=True)
             sums = [np.bincount(at, np.concatenate([x[i] for x in levels]), len(held)) for i in (1, 2, 3)]
@@ -306,7 +317,7 @@ def _add_up(total: int, distinct: int, ends: int):
                     continue
                 if words is None:
                     words, codes, found = Lookup(found[WORD]), Lookup(found[SEQUENCE]), {}
-                for part in tables.text_slices(rows):
+                for part in tables.text_slices(rows, max_bytes=READ_BYTES):
                     yield scored(part, words, codes)
 
     def scored(part: pa.RecordBatch, words: Lookup, codes: Lookup) -> pa.RecordBatch:

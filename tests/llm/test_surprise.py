@@ -5,11 +5,13 @@ from __future__ import annotations
 import itertools
 import math
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from airlens.llm import surprise
 from airlens.llm.surprise import DEPTH, score_texts, sequence_scores, sequences
 
 
@@ -101,3 +103,16 @@ def test_blocks_may_end_anywhere(spark, docs_of):
     assert sum(r.doc_id == 2**60 + 1 for r in one) == 2  # an id beyond doubles stays exact beside a null one
     for a, b in zip(one, many, strict=True):
         assert a[:5] == b[:5] and np.allclose(a[5:], b[5:], rtol=1e-6)
+
+
+def test_many_sequences_are_handed_on_in_small_batches(monkeypatch):
+    """A block's distinct sequences reach Spark in parts, each of them once and with its count."""
+    monkeypatch.setattr(surprise, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    letters = np.random.default_rng(1).integers(97, 123, (2, 200_000), dtype=np.uint8)  # made-up text
+    texts = pa.array([bytes(x).decode() for x in letters])
+    docs = pa.record_batch({"doc_id": pa.array([1, 2]), "text": texts, "held_out": pa.array([False, False])})
+    sent = [b for b in surprise._read_blocks(1 << 30)(iter([docs])) if b.column("kind")[0].as_py() == surprise.SEQUENCE]
+    assert max(b.num_rows for b in sent) <= 100_000
+    keys, times = np.unique(sequences(texts)[0].view(np.int64), return_counts=True)
+    got = dict(zip(*(np.concatenate([b.column(c).to_numpy() for b in sent]) for c in ("key", "n"))))
+    assert len(got) == sum(b.num_rows for b in sent) and got == dict(zip(keys, times))
