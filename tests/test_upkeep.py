@@ -6,6 +6,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airlens.config import READING_KEY
 from airlens.operators import cleanse, marts, warehouse
@@ -142,3 +143,21 @@ def test_silver_from_files_as_they_come(spark, tmp_path):
     tables_of(spark, tmp_path, incoming_files=spark.createDataFrame(files[1:3], "object_key string, content string"))
     with pytest.raises(transform.NoSilverRowsError):
         transform.csv_archive_to_silver(spark, root, "2024-02-01", f"{root}/none")
+
+
+def test_partitions_in_no_order_are_published_without_a_sort(spark, tmp_path, monkeypatch):
+    """A task that publishes a large file does not have to hold its rows to sort them by partition."""
+    path, setting, used = str(tmp_path / "table"), "spark.sql.maxConcurrentOutputFileWriters", {}
+    write = DataFrameWriter.parquet
+
+    def noted(self, to, *args, **kwargs):
+        used[to] = int(spark.conf.get(setting))
+        write(self, to, *args, **kwargs)
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b"), (4, "c")], "n int, day string")
+    rows.write.partitionBy("day").parquet(path)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    new = spark.createDataFrame([(5, "a"), (6, "b"), (7, "a")], "n int, day string").coalesce(1)
+    replacing.replace_partitions(new, path, "day", new.select("day"))
+    assert used[path] > 1 and int(spark.conf.get(setting)) == 0
+    assert sorted(map(tuple, spark.read.parquet(path).select("n", "day").collect())) == [(4, "c"), (5, "a"), (6, "b"), (7, "a")]
