@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.config import materialize
+from airlens.config import bound_batches, materialize
 from airlens.llm import tables
 from airlens.llm.hashing import hash_words, text_bytes
 
@@ -238,7 +238,7 @@ def sequence_scores(counted: DataFrame, together: int = WEIGHED_ROWS) -> DataFra
     """Weigh the tree of all sequences: (key, n) to (key, score); those with n = 0 are scored, not learned."""
     pair = F.shiftright("key", 8).bitwiseAND(0xFFFF)
     dealt = counted.select("key", "n", pair.alias("pair")).repartition("pair").sortWithinPartitions("pair").select("key", "n")
-    tree = materialize(dealt.mapInArrow(_weigh(together), _TREE_SCHEMA), "context-tree")
+    tree = materialize(dealt.mapInArrow(_weigh(together), _TREE_SCHEMA), "context-tree", "zstd")
     sums = [F.sum(c).alias(c) for c in ("zeros", "ones", "evidence")]
     crown = Crown(tree.where("node is not null").groupBy("node").agg(*sums).toArrow())  # at most 65,280 rows
 
@@ -349,11 +349,12 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
     score; both scores are log10 of the probability of the text. A document for
     which `held_out` is null is held out.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     # Read small splits together: the more text a block holds, the fewer of its sequences are looked up again elsewhere.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     texts = texts.coalesce(max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism))
-    rows = materialize(texts.mapInArrow(_read_blocks(block_bytes), _BLOCK_SCHEMA), "text-blocks")
+    rows = materialize(texts.mapInArrow(_read_blocks(block_bytes), _BLOCK_SCHEMA), "text-blocks", "zstd")
     asked = {kind: rows.where(F.col("kind") == kind).select("block", "kind", "key", "n") for kind in (WORD, SEQUENCE)}
     count = F.sum("n").alias("n")
     vocabulary = materialize(asked[WORD].groupBy("key").agg(count).where("n > 0"), "vocabulary")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from airlens.config import BATCH_BYTES
+from airlens.llm import search, surprise
 from airlens.llm.tables import labelled_sample, sample_per_class
 
 
@@ -36,3 +39,18 @@ def test_labelled_sample_moves_no_other_text(spark):
     assert all((r.quality is None) == (r.doc_id % 2 == 1) and r.text == f"text {r.doc_id}" for r in found.collect())
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_tasks_receive_few_megabytes_at_once(spark, docs_of):
+    """However long texts are, a task of the search or of the scores never holds thousands of them."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"n": pa.array([batch.nbytes], pa.int64())})
+
+    long = spark.range(0, 600, 1, 1).select(F.repeat(F.lit("word "), 10_000).alias("text"))
+    for start in (lambda docs: search.search(docs, F.lit(True)), lambda docs: surprise.score_texts(docs, F.lit(False))):
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        start(docs_of(["one two"]))
+        most = long.mapInArrow(sizes, "n long").agg(F.max("n")).first()[0]
+        assert most < 2 * BATCH_BYTES
