@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from airlens.config import READING_KEY
+from airlens.config import READING_KEY, materialize, small_parts
 from airlens.operators import cleanse, marts, warehouse
 from airlens.operators.scope import load_scope
 from airlens.plans import transform, upkeep
-from airlens.sources import replacing
+from airlens.sources import replacing, tables
 from samples import assert_same_rows, file_key, raw_frame, registry_frame
 
 NAN = float("nan")
@@ -161,3 +161,19 @@ def test_partitions_in_no_order_are_published_without_a_sort(spark, tmp_path, mo
     replacing.replace_partitions(new, path, "day", new.select("day"))
     assert used[path] > 1 and int(spark.conf.get(setting)) == 0
     assert sorted(map(tuple, spark.read.parquet(path).select("n", "day").collect())) == [(4, "c"), (5, "a"), (6, "b"), (7, "a")]
+
+
+def test_more_readings_are_shuffled_in_more_parts(spark, sf0001, monkeypatch):
+    """The memory of a task must not grow with the table; the session's own setting comes back."""
+    name, parts = "spark.sql.shuffle.partitions", []
+
+    def noted(df, label="stage"):
+        parts.append(int(spark.conf.get(name)))
+        return materialize(df, label)
+
+    monkeypatch.setattr(upkeep, "small_parts", lambda session, rows: small_parts(session, rows, 200))
+    monkeypatch.setattr(upkeep, "materialize", noted)
+    before, rows = spark.conf.get(name), tables.readings(spark, sf0001).count()
+    upkeep.follow_archive_corrections(spark, sf0001)
+    assert set(parts) == {rows // 200 + 1} and parts[0] > int(before)
+    assert spark.conf.get(name) == before
